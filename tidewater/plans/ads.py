@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.columns import json_int, known_user, money, money_sum, parse_props, payload, utc_day
-from tidewater.operators.dedup import first_per_key, last_per_key
+from tidewater.operators.dedup import first_per_key
+from tidewater.operators.ranking import first_k
 from tidewater.plans.common import (
     PERIOD_FIRST_DAY, PERIOD_LAST_DAY, changes_once, day_spine, first_images, first_success,
     lines_once, log_once, payments_once, with_day, with_kind,
@@ -166,13 +167,6 @@ def top_sku_daily(order_detail: DataFrame, sku_dim: DataFrame, k: int = 10) -> D
             .select("day", "rank", "sku_id", "sku_name", "amount", "qty"))
 
 
-def first_k(df: DataFrame, by, order, k: int) -> DataFrame:
-    """The first ``k`` rows of each group under a total ``order``, with their 1-based ``rank``."""
-    from pyspark.sql import Window
-    w = Window.partitionBy(*by).orderBy(*order)
-    return df.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-
-
 def ads_top_sku_daily(spark: SparkSession, base: str) -> DataFrame:
     t = ShopTables(spark, base)
     return top_sku_daily(t.order_detail, t.sku_dim)
