@@ -21,7 +21,31 @@ def first_k(df: DataFrame, by: Sequence[str], order: Sequence[Column], k: int, n
     return df.withColumn(name, F.row_number().over(w).cast("int")).where(F.col(name) <= k)
 
 
-def quintile_score(order: Sequence[Column], n_col: str, buckets: int = 5) -> Column:
-    """Score ``buckets`` for the best position down to 1: ``buckets - floor(buckets * (pos - 1) / n)``."""
-    pos = F.row_number().over(Window.orderBy(*order))
-    return (F.lit(buckets) - F.floor(F.lit(buckets) * (pos - 1) / F.col(n_col))).cast("int")
+def global_position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
+    """Exact 1-based position of every row under a total ``order``, computed without a
+    single-task window.
+
+    Rows are range-partitioned and sorted by ``order``; each partition numbers its rows, and
+    a running sum over the (few) partition sizes turns local numbers into global positions.
+    The numbered rows are checkpointed so both uses see the same partitioning.
+    """
+    spark = df.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    numbered = (df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+                .withColumn("_mid", F.monotonically_increasing_id()))
+    from tidewater.session import checkpoint_root
+    checkpoint_root(spark)
+    numbered = numbered.checkpoint(eager=True)
+    numbered = numbered.withColumn("_pid", F.shiftright("_mid", 33)).withColumn(
+        "_local", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)))
+    sizes = numbered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.withColumn("_off", F.coalesce(F.sum("_n").over(
+        Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).select("_pid", "_off")
+    return (numbered.join(offsets, "_pid")
+            .withColumn(name, F.col("_off") + F.col("_local") + 1)
+            .drop("_mid", "_pid", "_local", "_off"))
+
+
+def score_by_position(position: Column, n: Column, buckets: int = 5) -> Column:
+    """Score from ``buckets`` for the best positions down to 1: ``buckets - floor(buckets * (pos - 1) / n)``."""
+    return (F.lit(buckets) - F.floor(F.lit(buckets) * (position - 1) / n)).cast("int")
