@@ -96,3 +96,22 @@ def json_int(c, type_: str = "bigint") -> Column:
 def payload(parsed: Column, field: str) -> Column:
     """A payload field as text, NULL when the payload is corrupt."""
     return F.when(parsed[CORRUPT_FIELD].isNull(), parsed[field])
+
+
+def with_payload(df, text=(), ints=(), small_ints=(), corrupt: str | None = None, props: str = "props"):
+    """Add payload fields of ``props`` as columns: ``text`` fields as strings, ``ints`` as
+    bigint and ``small_ints`` as int (JSON number or string of digits), all NULL when the
+    payload is corrupt; ``corrupt`` names an optional flag column (NULL payload is not corrupt).
+
+    The payload is parsed once, in its own projection; Spark keeps that projection apart
+    because folding it into the next one would repeat the parse for every field.
+    """
+    fields = tuple(text) + tuple(ints) + tuple(small_ints)
+    df = df.withColumn("_payload", parse_props(props, fields))
+    p = F.col("_payload")
+    cols = {f: payload(p, f) for f in text}
+    cols.update({f: json_int(payload(p, f)) for f in ints})
+    cols.update({f: json_int(payload(p, f), "int") for f in small_ints})
+    if corrupt:
+        cols[corrupt] = p.isNotNull() & p[CORRUPT_FIELD].isNotNull()
+    return df.withColumns(cols).drop("_payload")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.columns import json_int, known_user, money, money_sum, parse_props, payload, utc_day
+from tidewater.functions.columns import known_user, money, money_sum, utc_day, with_payload
 from tidewater.operators.dedup import first_per_key
 from tidewater.operators.ranking import first_k
 from tidewater.plans.common import (
@@ -190,8 +190,8 @@ def traffic_channel_daily(app_log: DataFrame) -> DataFrame:
     """Daily devices, app starts, page views and total page dwell time per channel."""
     log = with_day(with_kind(log_once(app_log, "ts", "device_id", "channel", "event_type", "props")
                              .where(F.col("ts").isNotNull())))
-    parsed = parse_props("props", ("during_time",))
-    dwell = F.when(F.col("kind") == "page", json_int(payload(parsed, "during_time")))
+    log = with_payload(log, ints=("during_time",))
+    dwell = F.when(F.col("kind") == "page", F.col("during_time"))
     return log.groupBy("day", "channel").agg(
         F.count_distinct("device_id").alias("devices"),
         F.count(F.when(F.col("kind") == "start", 1)).alias("starts"),

@@ -17,11 +17,11 @@ def log_once(app_log: DataFrame, *cols: str) -> DataFrame:
     """One row per ``log_id``: the copy received first (smallest ``recv_ts``).
 
     Only ``log_id``, ``recv_ts`` and ``cols`` are kept, so the scan reads just those columns;
-    they also break ties between copies received at the same instant, so the result never
-    depends on partitioning.
+    they also break ties between copies received at the same instant (the long payload by
+    its hash), so the result never depends on partitioning.
     """
     keep = ["log_id", "recv_ts", *[c for c in cols if c not in ("log_id", "recv_ts")]]
-    order = [F.col("recv_ts")] + [F.col(c) for c in keep[2:]]
+    order = [F.col("recv_ts")] + [F.xxhash64(c) if c == "props" else F.col(c) for c in keep[2:]]
     return first_per_key(app_log.select(*keep), ["log_id"], order)
 
 

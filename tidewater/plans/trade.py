@@ -7,9 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.functions.columns import (
-    MICROS_PER_DAY, json_int, known_user, money_sum, parse_props, payload, utc_day, utc_hour,
-)
+from tidewater.functions.columns import MICROS_PER_DAY, money_sum, utc_day, utc_hour, with_payload
 from tidewater.operators.changes import current_state
 from tidewater.operators.joins import set_membership, within_semi_join
 from tidewater.operators.ranking import global_position, score_by_position
@@ -183,8 +181,9 @@ def user_rfm_scores(spark: SparkSession, base: str) -> DataFrame:
 
 
 USER_RFM_SCORES_SQL = """
-WITH o AS (SELECT * FROM order_binlog WHERE user_id IS NOT NULL
-           QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY seq) = 1),
+WITH o AS (SELECT * FROM (SELECT * FROM order_binlog
+                         QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY seq) = 1)
+           WHERE user_id IS NOT NULL),
 u AS (SELECT user_id, CAST(DATE '2026-03-31' - MAX(CAST(timezone('UTC', create_ts) AS DATE)) AS INTEGER) AS recency_days,
              COUNT(*) AS frequency, CAST(SUM(CAST(total_amount AS DECIMAL(18,2))) AS DECIMAL(18,2)) AS monetary
       FROM o GROUP BY 1),
@@ -262,10 +261,9 @@ def cart_conversion(app_log: DataFrame, order_detail: DataFrame, order_binlog: D
     an add."""
     log = with_kind(log_once(app_log, "ts", "user_id", "event_type", "props")).where(
         F.col("ts").isNotNull() & F.col("user_id").isNotNull() & (F.col("user_id") != 0))
-    p = parse_props("props", ("action_id", "item", "item_type"))
-    adds = (log.where(F.col("kind") == "action").withColumn("p", p)
-            .where((payload(F.col("p"), "action_id") == "cart_add") & (payload(F.col("p"), "item_type") == "sku_id"))
-            .select("log_id", "user_id", "ts", json_int(payload(F.col("p"), "item")).alias("sku_id"))
+    adds = (with_payload(log.where(F.col("kind") == "action"), text=("action_id", "item_type"), ints=("item",))
+            .where((F.col("action_id") == "cart_add") & (F.col("item_type") == "sku_id"))
+            .select("log_id", "user_id", "ts", F.col("item").alias("sku_id"))
             .where(F.col("sku_id").isNotNull()))
     owners = _orders(order_binlog, "user_id").select("order_id", "user_id")
     bought = lines_once(order_detail).select("order_id", "sku_id", "create_ts").join(owners, "order_id")
@@ -327,7 +325,9 @@ WITH u AS (SELECT * FROM (SELECT DISTINCT ON (seq) * FROM user_binlog)
 o AS (SELECT * FROM order_binlog QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY seq) = 1),
 os AS (SELECT user_id, COUNT(*) AS orders, CAST(SUM(CAST(total_amount AS DECIMAL(18,2))) AS DECIMAL(18,2)) AS gmv,
               MIN(create_ts) AS first_order_ts, MAX(create_ts) AS last_order_ts FROM o GROUP BY 1),
-la AS (SELECT user_id, MAX(ts) AS last_active_ts FROM app_log WHERE ts IS NOT NULL GROUP BY 1)
+la AS (SELECT user_id, MAX(ts) AS last_active_ts FROM (
+        SELECT * FROM app_log QUALIFY row_number() OVER (PARTITION BY log_id ORDER BY recv_ts) = 1)
+      WHERE ts IS NOT NULL GROUP BY 1)
 SELECT u.user_id, u.user_level, u.province_id, u.gender, lower(trim(u.email)) AS email_norm,
        u.create_ts AS register_ts, COALESCE(os.orders, 0) AS orders,
        CAST(COALESCE(os.gmv, 0) AS DECIMAL(18,2)) AS gmv, os.first_order_ts, os.last_order_ts, la.last_active_ts
@@ -353,8 +353,8 @@ def order_last_page_attribution(spark: SparkSession, base: str) -> DataFrame:
 
 ORDER_LAST_PAGE_ATTRIBUTION_SQL = """
 WITH o AS (SELECT * FROM order_binlog QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY seq) = 1),
-v AS (SELECT * FROM app_log WHERE lower(trim(event_type)) = 'page' AND ts IS NOT NULL AND user_id IS NOT NULL
-      QUALIFY row_number() OVER (PARTITION BY log_id ORDER BY recv_ts) = 1),
+v AS (SELECT * FROM (SELECT * FROM app_log QUALIFY row_number() OVER (PARTITION BY log_id ORDER BY recv_ts) = 1)
+      WHERE lower(trim(event_type)) = 'page' AND ts IS NOT NULL AND user_id IS NOT NULL),
 m AS (SELECT o.order_id, o.user_id, o.create_ts,
              (SELECT {'id': v.log_id, 'p': v.page_id, 't': v.ts} FROM v
               WHERE v.user_id = o.user_id AND v.ts <= o.create_ts ORDER BY v.ts DESC, v.log_id DESC LIMIT 1) AS x
