@@ -77,7 +77,7 @@ def parse_props(c="props", fields=PROPS_FIELDS) -> Column:
     NULL. Numbers are kept as their JSON text, so ``json_int`` can read both numbers and
     strings of digits.
     """
-    ddl = ", ".join(f"`{f}` STRING" for f in fields) + f", `{CORRUPT_FIELD}` STRING"
+    ddl = ", ".join([f"`{f}` STRING" for f in fields] + [f"`{CORRUPT_FIELD}` STRING"])
     parsed = F.from_json(_col(c), ddl, {"columnNameOfCorruptRecord": CORRUPT_FIELD, "mode": "PERMISSIVE"})
     return parsed
 
