@@ -76,21 +76,23 @@ def created_orders(stream: DataFrame) -> DataFrame:
 
 
 def gmv_minute_stream(stream: DataFrame) -> DataFrame:
-    """Per-minute new orders, buyers and amount by province, updated as orders arrive."""
-    return (created_orders(stream).groupBy(F.window("create_ts", "1 minute"), "province_id")
-            .agg(F.count(F.lit(1)).alias("orders"), F.collect_set("user_id").alias("_buyers"),
-                 F.sum(money("total_amount")).cast("decimal(18,2)").alias("gmv"))
-            .select(F.col("window.start").alias("window_start"), "province_id", "orders",
-                    F.size("_buyers").cast("long").alias("buyers"), "gmv"))
+    """Per-minute new orders and amount by province and buyer, updated as orders arrive;
+    state per buyer lets distinct buyers be counted exactly on read."""
+    return (created_orders(stream).groupBy(F.window("create_ts", "1 minute"), "province_id", "user_id")
+            .agg(F.count(F.lit(1)).alias("orders"), F.sum(money("total_amount")).cast("decimal(18,2)").alias("gmv"))
+            .select(F.col("window.start").alias("window_start"), "province_id", "user_id", "orders", "gmv"))
 
 
 def rt_gmv_minute(spark: SparkSession, base: str) -> DataFrame:
     folder = run_folder(spark, "rt_gmv_minute")
     table = BatchTable(spark, f"{folder}/windows",
-                       "window_start TIMESTAMP, province_id INT, orders BIGINT, buyers BIGINT, gmv DECIMAL(18,2)")
+                       "window_start TIMESTAMP, province_id INT, user_id BIGINT, orders BIGINT, gmv DECIMAL(18,2)")
     run_available(gmv_minute_stream(source_stream(spark, base, "order_binlog")).writeStream.outputMode("update")
                   .foreachBatch(table.writer()), f"{folder}/checkpoint")
-    windows = table.latest(spark, ["window_start", "province_id"], [F.col("batch_id").desc()])
+    per_buyer = table.latest(spark, ["window_start", "province_id", "user_id"], [F.col("batch_id").desc()])
+    windows = per_buyer.groupBy("window_start", "province_id").agg(
+        F.sum("orders").alias("orders"), F.count("user_id").alias("buyers"),
+        F.sum("gmv").cast("decimal(18,2)").alias("gmv"))
     names = ShopTables(spark, base).province_dim.select("province_id", "province_name")
     return windows.join(names, "province_id", "left").select(
         "window_start", "province_id", "province_name", "orders", "buyers", "gmv")
