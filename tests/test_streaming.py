@@ -94,3 +94,24 @@ def test_hourly_visitors_within_error(spark, sf001):
                     | (F.abs(F.col("devices_est") - F.col("exact")) <= 0.05 * F.col("exact"))))
     assert j.count() == est.count() == exact.count()
     assert bad.count() == 0
+
+
+def test_windowed_counts_independent_of_batches(spark, sf0001):
+    folder = _arriving_files(sf0001, "app_log", "recv_ts", 5)
+    many = logs.traffic_minute(spark, read_stream(spark, folder, SCHEMAS["app_log"], max_files=1),
+                               tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    one = logs.traffic_minute(spark, read_stream(spark, folder, SCHEMAS["app_log"]),
+                              tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    assert _rows(many) == _rows(one)
+    raw = read_table(spark, sf0001, "app_log").dropDuplicates(["log_id"]).where(F.col("ts").isNotNull())
+    assert many.agg(F.sum("events")).first()[0] == raw.count()
+
+
+def test_alerts_are_written_once(spark, sf001):
+    folder = _arriving_files(sf001, "app_log", "recv_ts", 4)
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    final = logs.error_alerts(spark, read_stream(spark, folder, SCHEMAS["app_log"], max_files=1), out)
+    sink = spark.read.schema(logs.ALERT_SCHEMA + ", batch_id BIGINT").parquet(f"{out}/alerts")
+    keys = sink.select("window_start", "app_version")
+    assert keys.count() == keys.distinct().count()
+    assert _rows(keys) == _rows(final.select("window_start", "app_version"))

@@ -7,7 +7,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.columns import utc_day
 from tidewater.session import run_folder
 from tidewater.sources.files import replace_partition
 from tidewater.sources.tables import ARRIVAL_COLUMN, SCHEMAS, read_table
@@ -16,8 +15,15 @@ ODS_DAY = "2026-03-15"
 
 
 def arrived_on(df: DataFrame, arrival: str, day: str) -> DataFrame:
-    """Rows as delivered (no deduplication, no cleaning) whose arrival time falls on UTC ``day``."""
-    return df.where(utc_day(arrival) == F.to_date(F.lit(day))).withColumn("dt", F.to_date(F.lit(day)))
+    """Rows as delivered (no deduplication, no cleaning) whose arrival time falls on UTC ``day``.
+
+    The day is a half-open timestamp range, which Parquet scans push down to skip row
+    groups outside it.
+    """
+    start = dt.datetime.fromisoformat(day).replace(tzinfo=dt.timezone.utc)
+    end = start + dt.timedelta(days=1)
+    lo, hi = F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp")
+    return df.where((F.col(arrival) >= lo) & (F.col(arrival) < hi)).withColumn("dt", F.to_date(F.lit(day)))
 
 
 def load_raw_day(spark: SparkSession, base: str, ods_root: str, name: str, day: str) -> str:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.columns import money
 from tidewater.operators.changes import current_state, merge_snapshot
+from tidewater.operators.rules import validate
 from tidewater.plans.common import changes_once, first_images, lines_once, payments_once
 from tidewater.session import run_folder
 from tidewater.sources.files import read_format, write_format, write_partitioned
@@ -151,9 +152,7 @@ def order_change_rules() -> list[tuple[str, "F.Column"]]:
 
 def validate_changes(order_binlog: DataFrame) -> DataFrame:
     """Every change with ``failed_rules`` (names of failed rules in rule order) and ``valid``."""
-    failed = F.array_compact(F.array(*[F.when(~F.coalesce(cond, F.lit(False)), F.lit(name))
-                                       for name, cond in order_change_rules()]))
-    return order_binlog.withColumn("failed_rules", failed).withColumn("valid", F.size("failed_rules") == 0)
+    return validate(order_binlog, order_change_rules())
 
 
 def validate_order_changes(spark: SparkSession, base: str) -> DataFrame:

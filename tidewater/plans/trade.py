@@ -77,10 +77,13 @@ def payment_latency(order_binlog: DataFrame, payment_log: DataFrame) -> DataFram
     orders = _orders(order_binlog, "create_ts")
     paid = first_success(payment_log).select("order_id", "pay_ts")
     lat = (orders.join(paid, "order_id")
-           .withColumn("latency", (F.unix_micros("pay_ts") - F.unix_micros("create_ts")) / 1e6)
+           .withColumn("latency_us", F.unix_micros("pay_ts") - F.unix_micros("create_ts"))
+           .withColumn("latency", F.col("latency_us") / 1e6)
            .withColumn("day", utc_day("create_ts")))
+    # The mean is taken over exact integer microseconds, so it does not depend on the order
+    # in which partial sums are combined.
     return lat.groupBy("day").agg(
-        F.count(F.lit(1)).alias("paid_orders"), F.avg("latency").alias("mean_s"),
+        F.count(F.lit(1)).alias("paid_orders"), (F.avg("latency_us") / 1e6).alias("mean_s"),
         F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY latency)").alias("p50_s"),
         F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY latency)").alias("p90_s"),
         F.count(F.when(F.col("latency") <= 900, 1)).alias("within_15m"))
@@ -95,12 +98,12 @@ PAYMENT_LATENCY_STATS_SQL = """
 WITH o AS (SELECT * FROM order_binlog QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY seq) = 1),
 p AS (SELECT * FROM payment_log WHERE status = 'success'
       QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY pay_ts, pay_id) = 1),
-l AS (SELECT CAST(timezone('UTC', o.create_ts) AS DATE) AS day,
+l AS (SELECT CAST(timezone('UTC', o.create_ts) AS DATE) AS day, epoch_us(p.pay_ts) - epoch_us(o.create_ts) AS us,
              (epoch_us(p.pay_ts) - epoch_us(o.create_ts)) / 1e6 AS latency
       FROM o JOIN p USING (order_id)),
-r AS (SELECT day, latency, row_number() OVER (PARTITION BY day ORDER BY latency) AS rk,
+r AS (SELECT day, us, latency, row_number() OVER (PARTITION BY day ORDER BY latency) AS rk,
              COUNT(*) OVER (PARTITION BY day) AS n FROM l)
-SELECT day, COUNT(*) AS paid_orders, AVG(latency) AS mean_s,
+SELECT day, COUNT(*) AS paid_orders, AVG(us) / 1e6 AS mean_s,
        MIN(latency) FILTER (WHERE rk >= 0.5 * n) AS p50_s,
        MIN(latency) FILTER (WHERE rk >= 0.9 * n) AS p90_s,
        COUNT(*) FILTER (WHERE latency <= 900) AS within_15m
@@ -161,18 +164,25 @@ FROM c
 
 
 def rfm_scores(order_binlog: DataFrame, reference_day: str = "2026-03-31") -> DataFrame:
-    """Recency, frequency and monetary figures per buying user with 1-5 scores by position."""
+    """Recency, frequency and monetary figures per buying user with 1-5 scores by position.
+
+    The per-user figures are checkpointed once; their count is a single number, and each
+    score's exact position comes from a range-partitioned ranking, never a one-task window.
+    """
+    from tidewater.session import checkpoint_root
+    checkpoint_root(order_binlog.sparkSession)
     orders = _orders(order_binlog, "user_id", "create_ts", "total_amount").where(F.col("user_id").isNotNull())
     users = orders.groupBy("user_id").agg(
         F.datediff(F.to_date(F.lit(reference_day)), F.max(utc_day("create_ts"))).cast("int").alias("recency_days"),
         F.count(F.lit(1)).alias("frequency"), money_sum("total_amount").alias("monetary"))
-    n = users.groupBy().agg(F.count(F.lit(1)).alias("_users"))
+    users = users.checkpoint()
+    n = users.count()
     scored = users
     for score, order in (("r_score", [F.col("recency_days").asc(), F.col("user_id").asc()]),
                          ("f_score", [F.col("frequency").desc(), F.col("user_id").asc()]),
                          ("m_score", [F.col("monetary").desc(), F.col("user_id").asc()])):
-        scored = global_position(scored, order, "_pos").crossJoin(n).withColumn(
-            score, score_by_position(F.col("_pos"), F.col("_users"))).drop("_pos", "_users")
+        scored = global_position(scored, order, "_pos").withColumn(
+            score, score_by_position(F.col("_pos"), F.lit(n))).drop("_pos")
     return scored.select("user_id", "recency_days", "frequency", "monetary", "r_score", "f_score", "m_score")
 
 
@@ -420,7 +430,10 @@ def co_purchase_pairs(order_detail: DataFrame, min_together: int = 2) -> DataFra
     and confidence in both directions.
 
     A product in fewer than ``min_together`` orders cannot be in a reported pair, so such
-    products are dropped before baskets are paired (the a-priori rule).
+    products are dropped before baskets are paired (the a-priori rule). Pairs come from a
+    self-join of baskets on the order id; an order with an outsized basket is a skewed join
+    key, which adaptive execution splits across tasks (skew-join handling is on in
+    ``build_session``).
     """
     baskets = lines_once(order_detail).select("order_id", "sku_id").distinct()
     per_sku = baskets.groupBy("sku_id").agg(F.count(F.lit(1)).alias("orders"))

@@ -73,7 +73,7 @@ class BatchTable:
     Each micro-batch writes its rows to its own folder ``batch_id=N`` (overwritten when the
     batch is retried, so retries are idempotent); readers see the union of all batches and
     pick the winning row per key. Writes never rewrite earlier batches, so a batch costs
-    what it carries; ``compact`` folds the resolved rows into a new base table.
+    what it carries.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()):
