@@ -129,3 +129,23 @@ def test_set_membership_labels(spark):
     b = spark.createDataFrame([(2, 1), (3, 1)], "u long, d long")
     got = sorted(tuple(r) for r in set_membership(a, b, ["u", "d"]).collect())
     assert got == [(1, 1, "left_only"), (2, 1, "both"), (3, 1, "right_only")]
+
+
+def test_group_percentiles_match_nearest_rank(spark):
+    import math
+    from decimal import Decimal
+
+    from tidewater.operators.ranking import group_position, nearest_rank_percentiles
+    rnd = random.Random(13)
+    # One group holds most rows, as a busy day would.
+    rows = [(rnd.choice(["big"] * 8 + ["a", "b", None]), float(rnd.randint(-5, 60))) for _ in range(700)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    pos = group_position(df.withColumn("id", F.monotonically_increasing_id()), ["g"], [F.col("v"), F.col("id")])
+    for g in {r[0] for r in rows}:
+        got = sorted(r["position"] for r in pos.where(F.col("g").eqNullSafe(F.lit(g))).collect())
+        assert got == list(range(1, sum(1 for r in rows if r[0] == g) + 1))
+    got = {r["g"]: (r["p50"], r["p90"]) for r in nearest_rank_percentiles(df, ["g"], "v", {"p50": "0.5", "p90": "0.9"}).collect()}
+    for g in {r[0] for r in rows}:
+        vals = sorted(v for k, v in rows if k == g)
+        n = len(vals)
+        assert got[g] == (vals[math.ceil(Decimal("0.5") * n) - 1], vals[math.ceil(Decimal("0.9") * n) - 1])

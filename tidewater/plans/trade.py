@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.columns import MICROS_PER_DAY, money_sum, utc_day, utc_hour, with_payload
 from tidewater.operators.changes import current_state
 from tidewater.operators.joins import set_membership, within_semi_join
-from tidewater.operators.ranking import global_position, score_by_position
+from tidewater.operators.ranking import global_position, nearest_rank_percentiles, score_by_position
 from tidewater.operators.timeline import as_of_join
 from tidewater.plans.common import (
     changes_once, first_images, first_success, lines_once, log_once, with_day, with_kind,
@@ -73,7 +73,11 @@ FROM d a LEFT JOIN d b ON a.province_id IS NOT DISTINCT FROM b.province_id AND b
 
 
 def payment_latency(order_binlog: DataFrame, payment_log: DataFrame) -> DataFrame:
-    """Daily distribution of seconds from order creation to its first successful payment."""
+    """Daily distribution of seconds from order creation to its first successful payment.
+
+    Percentiles are exact nearest-rank values from a distributed ranking, so a busy day is
+    never gathered into one aggregation buffer.
+    """
     orders = _orders(order_binlog, "create_ts")
     paid = first_success(payment_log).select("order_id", "pay_ts")
     lat = (orders.join(paid, "order_id")
@@ -82,11 +86,11 @@ def payment_latency(order_binlog: DataFrame, payment_log: DataFrame) -> DataFram
            .withColumn("day", utc_day("create_ts")))
     # The mean is taken over exact integer microseconds, so it does not depend on the order
     # in which partial sums are combined.
-    return lat.groupBy("day").agg(
+    stats = lat.groupBy("day").agg(
         F.count(F.lit(1)).alias("paid_orders"), (F.avg("latency_us") / 1e6).alias("mean_s"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY latency)").alias("p50_s"),
-        F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY latency)").alias("p90_s"),
         F.count(F.when(F.col("latency") <= 900, 1)).alias("within_15m"))
+    pct = nearest_rank_percentiles(lat, ["day"], "latency", {"p50_s": "0.5", "p90_s": "0.9"})
+    return stats.join(pct, "day").select("day", "paid_orders", "mean_s", "p50_s", "p90_s", "within_15m")
 
 
 def payment_latency_stats(spark: SparkSession, base: str) -> DataFrame:
