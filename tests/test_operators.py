@@ -149,3 +149,32 @@ def test_group_percentiles_match_nearest_rank(spark):
         vals = sorted(v for k, v in rows if k == g)
         n = len(vals)
         assert got[g] == (vals[math.ceil(Decimal("0.5") * n) - 1], vals[math.ceil(Decimal("0.9") * n) - 1])
+
+
+def test_co_purchase_pairs_with_oversize_baskets(spark):
+    from itertools import combinations
+
+    from tidewater.plans.trade import co_purchase_pairs
+    rnd = random.Random(17)
+    # Made-up order lines: many small baskets and a few baskets far above the pairing limit.
+    lines, did = [], 0
+    for o in range(120):
+        size = rnd.choice([1, 2, 3, 4]) if o % 15 else rnd.randint(12, 25)
+        for sku in rnd.sample(range(40), size):
+            did += 1
+            lines.append((did, o, sku))
+    lines.append(lines[0])  # an exact repeated copy of a line
+    df = spark.createDataFrame(lines, "detail_id long, order_id long, sku_id long")
+    got = {(r["sku_a"], r["sku_b"]): (r["together"], r["orders_a"], r["orders_b"])
+           for r in co_purchase_pairs(df, max_basket=5).collect()}
+    baskets = {}
+    for _, o, sku in lines:
+        baskets.setdefault(o, set()).add(sku)
+    count, orders = {}, {}
+    for items in baskets.values():
+        for sku in items:
+            orders[sku] = orders.get(sku, 0) + 1
+        for a, b in combinations(sorted(items), 2):
+            count[(a, b)] = count.get((a, b), 0) + 1
+    want = {k: (v, orders[k[0]], orders[k[1]]) for k, v in count.items() if v >= 2}
+    assert got == want

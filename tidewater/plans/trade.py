@@ -429,24 +429,42 @@ UNION ALL SELECT user_id, day, 'buy_only' FROM (SELECT * FROM b EXCEPT SELECT *
 """
 
 
-def co_purchase_pairs(order_detail: DataFrame, min_together: int = 2) -> DataFrame:
+def co_purchase_pairs(order_detail: DataFrame, min_together: int = 2, max_basket: int = 1000) -> DataFrame:
     """Pairs of products bought together in at least ``min_together`` orders, with support
     and confidence in both directions.
 
     A product in fewer than ``min_together`` orders cannot be in a reported pair, so such
-    products are dropped before baskets are paired (the a-priori rule). Pairs come from a
-    self-join of baskets on the order id; an order with an outsized basket is a skewed join
-    key, which adaptive execution splits across tasks (skew-join handling is on in
-    ``build_session``).
+    products are dropped first (the a-priori rule). Baskets of at most ``max_basket``
+    products are paired directly, which bounds the pairs any one order emits. Oversize
+    baskets are never paired internally: they only add support to candidate pairs, which
+    are the pairs seen in small baskets plus the pairs of products shared by two oversize
+    baskets (those pairs are reported anyway). Their support is counted by joining each
+    candidate with the oversize baskets holding its first product and then its second.
     """
     baskets = lines_once(order_detail).select("order_id", "sku_id").distinct()
     per_sku = baskets.groupBy("sku_id").agg(F.count(F.lit(1)).alias("orders"))
     frequent = per_sku.where(F.col("orders") >= min_together)
     kept = baskets.join(frequent.select("sku_id"), "sku_id", "left_semi")
-    a = kept.select("order_id", F.col("sku_id").alias("sku_a"))
-    b = kept.select("order_id", F.col("sku_id").alias("sku_b"))
-    pairs = (a.join(b, "order_id").where(F.col("sku_a") < F.col("sku_b"))
-             .groupBy("sku_a", "sku_b").agg(F.count(F.lit(1)).alias("together"))
+    sizes = kept.groupBy("order_id").agg(F.count(F.lit(1)).alias("_size"))
+    kept = kept.join(sizes, "order_id")
+    small = kept.where(F.col("_size") <= max_basket).select("order_id", "sku_id")
+    big = kept.where(F.col("_size") > max_basket).select(F.col("order_id").alias("h"), "sku_id")
+
+    small_pairs = (small.select("order_id", F.col("sku_id").alias("sku_a"))
+                   .join(small.select("order_id", F.col("sku_id").alias("sku_b")), "order_id")
+                   .where(F.col("sku_a") < F.col("sku_b"))
+                   .groupBy("sku_a", "sku_b").agg(F.count(F.lit(1)).alias("_small")))
+    shared = (big.select(F.col("h").alias("h1"), "sku_id").join(big.select(F.col("h").alias("h2"), "sku_id"), "sku_id")
+              .where(F.col("h1") < F.col("h2")))
+    big_only = (shared.select("h1", "h2", F.col("sku_id").alias("sku_a"))
+                .join(shared.select("h1", "h2", F.col("sku_id").alias("sku_b")), ["h1", "h2"])
+                .where(F.col("sku_a") < F.col("sku_b")).select("sku_a", "sku_b"))
+    candidates = small_pairs.select("sku_a", "sku_b").unionByName(big_only).distinct()
+    big_support = (candidates.join(big.select(F.col("sku_id").alias("sku_a"), "h"), "sku_a")
+                   .join(big.select(F.col("sku_id").alias("sku_b"), "h"), ["sku_b", "h"])
+                   .groupBy("sku_a", "sku_b").agg(F.count(F.lit(1)).alias("_big")))
+    pairs = (candidates.join(small_pairs, ["sku_a", "sku_b"], "left").join(big_support, ["sku_a", "sku_b"], "left")
+             .select("sku_a", "sku_b", (F.coalesce("_small", F.lit(0)) + F.coalesce("_big", F.lit(0))).alias("together"))
              .where(F.col("together") >= min_together))
     fa = frequent.select(F.col("sku_id").alias("sku_a"), F.col("orders").alias("orders_a"))
     fb = frequent.select(F.col("sku_id").alias("sku_b"), F.col("orders").alias("orders_b"))
