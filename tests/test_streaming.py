@@ -115,3 +115,15 @@ def test_alerts_are_written_once(spark, sf001):
     keys = sink.select("window_start", "app_version")
     assert keys.count() == keys.distinct().count()
     assert _rows(keys) == _rows(final.select("window_start", "app_version"))
+
+
+def test_compaction_keeps_the_resolved_view(spark, sf0001):
+    folder = _arriving_files(sf0001, "order_binlog", "seq", 3, shuffle=True)
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    table = orders.upsert_changes(spark, read_stream(spark, folder, SCHEMAS["order_binlog"], max_files=1),
+                                  "order_id", out, SCHEMAS["order_binlog"])
+    before = _rows(orders.current_rows(spark, table, "order_id", orders.ORDER_COLUMNS))
+    winners = table.latest(spark, ["order_id"], [F.col("seq").desc()])
+    compacted = table.compact_to(spark, winners, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/compacted")
+    assert compacted.rows(spark).count() == winners.count() < table.rows(spark).count()
+    assert _rows(orders.current_rows(spark, compacted, "order_id", orders.ORDER_COLUMNS)) == before

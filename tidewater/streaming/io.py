@@ -109,3 +109,18 @@ class BatchTable:
                before_batch: int | None = None) -> DataFrame:
         """The winning row per key: first under ``order`` (e.g. newest batch, highest seq)."""
         return first_per_key(self.rows(spark, before_batch), keys, order)
+
+    def last_batch(self, spark: SparkSession) -> int | None:
+        return self.rows(spark).agg(F.max("batch_id")).first()[0]
+
+    def compact_to(self, spark: SparkSession, resolved: DataFrame, target: str) -> "BatchTable":
+        """Write ``resolved`` (this table's resolved view, e.g. ``latest(...)``) to a new
+        table at ``target`` as the single batch holding everything up to the last batch
+        id, never over the folder being read. Later batches continue in the new table
+        with higher ids, and reads of it resolve the same way."""
+        last = self.last_batch(spark)
+        out = BatchTable(spark, target, self.schema, self.partition_by)
+        if last is not None:
+            out.write(resolved.drop("batch_id") if "batch_id" in resolved.columns else resolved, last)
+        return out
+
