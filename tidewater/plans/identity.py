@@ -19,7 +19,8 @@ def identity_components(links: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Connected components of the device-user graph, labelled by their smallest user id.
 
     Labels propagate in rounds: every device takes the smallest label of its users and every
-    user the smallest label of its devices, until no label changes. Each round is a join
+    user the smallest label of its devices (and then the label of that label), until no
+    label changes. Each round is a join
     and a grouped minimum (partial aggregation, so a device with many users is reduced
     map-side); labels are checkpointed every round to keep the plan short.
     """
@@ -29,6 +30,11 @@ def identity_components(links: DataFrame, max_rounds: int = 100) -> DataFrame:
     device = links.groupBy("device_id").agg(F.min("user_id").alias("label")).checkpoint()
     for _ in range(max_rounds):
         user = (links.join(device, "device_id").groupBy("user_id").agg(F.min("label").alias("label")))
+        # Pointer jumping: a user also takes the label of its own label, which shortens
+        # long chains the way path compression does; labels stay users of the component.
+        hop = user.select(F.col("user_id").alias("label"), F.col("label").alias("_hop"))
+        user = user.join(hop, "label", "left").select(
+            "user_id", F.least("label", F.coalesce("_hop", "label")).alias("label"))
         new = (links.join(user, "user_id").groupBy("device_id").agg(F.min("label").alias("label"))).checkpoint()
         changed = new.join(device.withColumnRenamed("label", "old"), "device_id").where(
             F.col("label") != F.col("old")).limit(1).count()
