@@ -487,3 +487,76 @@ SELECT p.sku_a, p.sku_b, p.together, sa.orders AS orders_a, sb.orders AS orders_
        p.together / sa.orders AS confidence_ab, p.together / sb.orders AS confidence_ba
 FROM p JOIN s sa ON sa.sku_id = p.sku_a JOIN s sb ON sb.sku_id = p.sku_b
 """
+
+
+def fulfillment_stats(order_binlog: DataFrame) -> DataFrame:
+    """Per order creation day: orders, how many were ever shipped and finished, and the hours
+    from creation to the first shipped change (mean and exact median) and from the first
+    shipped to the first finished change (mean)."""
+    changes = changes_once(order_binlog.select("order_id", "seq", "order_status", "op_ts"))
+    created = first_images(order_binlog, "create_ts").select("order_id", "create_ts")
+    reached = changes.groupBy("order_id").agg(
+        F.min(F.when(F.col("order_status") == "shipped", F.col("op_ts"))).alias("shipped_ts"),
+        F.min(F.when(F.col("order_status") == "finished", F.col("op_ts"))).alias("finished_ts"))
+    per = (created.join(reached, "order_id", "left").withColumn("day", utc_day("create_ts"))
+           .withColumn("ship_us", F.unix_micros("shipped_ts") - F.unix_micros("create_ts"))
+           .withColumn("deliver_us", F.unix_micros("finished_ts") - F.unix_micros("shipped_ts"))
+           .withColumn("ship_hours", F.col("ship_us") / 3.6e9))
+    stats = per.groupBy("day").agg(
+        F.count(F.lit(1)).alias("orders"), F.count("shipped_ts").alias("shipped"),
+        F.count("finished_ts").alias("finished"), (F.avg("ship_us") / 3.6e9).alias("mean_ship_hours"),
+        (F.avg("deliver_us") / 3.6e9).alias("mean_deliver_hours"))
+    median = nearest_rank_percentiles(per.where(F.col("ship_hours").isNotNull()), ["day"], "ship_hours",
+                                      {"p50_ship_hours": "0.5"})
+    return stats.join(median, "day", "left").select(
+        "day", "orders", "shipped", "finished", "mean_ship_hours", "p50_ship_hours", "mean_deliver_hours")
+
+
+def order_fulfillment_stats(spark: SparkSession, base: str) -> DataFrame:
+    return fulfillment_stats(ShopTables(spark, base).order_binlog)
+
+
+ORDER_FULFILLMENT_STATS_SQL = """
+WITH c AS (SELECT DISTINCT ON (seq) * FROM order_binlog),
+o AS (SELECT order_id, create_ts FROM order_binlog QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY seq) = 1),
+r AS (SELECT order_id, MIN(op_ts) FILTER (WHERE order_status = 'shipped') AS s,
+             MIN(op_ts) FILTER (WHERE order_status = 'finished') AS f FROM c GROUP BY 1),
+p AS (SELECT CAST(timezone('UTC', o.create_ts) AS DATE) AS day, r.s, r.f,
+             epoch_us(r.s) - epoch_us(o.create_ts) AS ship_us, epoch_us(r.f) - epoch_us(r.s) AS deliver_us
+      FROM o LEFT JOIN r USING (order_id)),
+m AS (SELECT day, ship_us / 3.6e9 AS h, row_number() OVER (PARTITION BY day ORDER BY ship_us) AS rk,
+             COUNT(*) OVER (PARTITION BY day) AS n FROM p WHERE ship_us IS NOT NULL),
+md AS (SELECT day, MIN(h) FILTER (WHERE rk >= 0.5 * n) AS p50_ship_hours FROM m GROUP BY 1)
+SELECT p.day, COUNT(*) AS orders, COUNT(s) AS shipped, COUNT(f) AS finished,
+       AVG(ship_us) / 3.6e9 AS mean_ship_hours, ANY_VALUE(md.p50_ship_hours) AS p50_ship_hours,
+       AVG(deliver_us) / 3.6e9 AS mean_deliver_hours
+FROM p LEFT JOIN md USING (day) GROUP BY p.day
+"""
+
+
+def refund_rate_by_category(order_detail: DataFrame, order_binlog: DataFrame, sku_dim: DataFrame) -> DataFrame:
+    """Per top-level category: orders containing it, those ever refunding or refunded, and the
+    refund rate. Lines whose product is missing from the dimension are left out."""
+    refunded = (changes_once(order_binlog.select("order_id", "seq", "order_status"))
+                .groupBy("order_id").agg(F.max(F.col("order_status").isin("refunding", "refunded").cast("int"))
+                                         .alias("_refunded")))
+    cats = (lines_once(order_detail).select("order_id", "sku_id").join(sku_dim.select("sku_id", "category1"), "sku_id")
+            .select("category1", "order_id").distinct())
+    per = cats.join(refunded, "order_id", "left")
+    return (per.groupBy("category1").agg(
+        F.count(F.lit(1)).alias("orders"), F.coalesce(F.sum("_refunded"), F.lit(0)).cast("long").alias("refunded"))
+        .withColumn("refund_rate", F.col("refunded") / F.col("orders")))
+
+
+def category_refund_rate(spark: SparkSession, base: str) -> DataFrame:
+    t = ShopTables(spark, base)
+    return refund_rate_by_category(t.order_detail, t.order_binlog, t.sku_dim)
+
+
+CATEGORY_REFUND_RATE_SQL = """
+WITH rf AS (SELECT DISTINCT order_id FROM order_binlog WHERE order_status IN ('refunding', 'refunded')),
+c AS (SELECT DISTINCT s.category1, l.order_id FROM (SELECT DISTINCT ON (detail_id) * FROM order_detail) l
+      JOIN sku_dim s USING (sku_id))
+SELECT category1, COUNT(*) AS orders, COUNT(rf.order_id) AS refunded, COUNT(rf.order_id) / COUNT(*) AS refund_rate
+FROM c LEFT JOIN rf USING (order_id) GROUP BY 1
+"""
