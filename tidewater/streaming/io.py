@@ -85,6 +85,9 @@ class BatchTable:
     def write(self, df: DataFrame, batch_id: int) -> None:
         cols = [c.split(None, 1) for c in self._columns()]
         out = df.select(*[F.col(n.strip("`")).cast(t).alias(n.strip("`")) for n, t in cols])
+        if self.partition_by:
+            # Gather each partition value's rows so a batch writes few files per folder.
+            out = out.hint("rebalance", *self.partition_by)
         (out.write.mode("overwrite").partitionBy(*self.partition_by)
          .parquet(f"{self.path}/batch_id={batch_id}"))
 
