@@ -444,3 +444,48 @@ SELECT CAST(timezone('UTC', create_ts) AS DATE) AS day, COALESCE(coupon_reduce >
        CAST(SUM(CAST(total_amount AS DECIMAL(18,2))) AS DECIMAL(18,2)) AS gmv
 FROM o GROUP BY 1, 2
 """
+
+
+# Membership levels from lowest to highest.
+USER_LEVELS = ("bronze", "silver", "gold", "platinum")
+
+
+def level_transitions(user_binlog: DataFrame) -> DataFrame:
+    """Per UTC day of the change: users moving from one membership level to another.
+
+    Changes are taken per user in log-position order (repeated deliveries once); a change
+    whose level differs from the previous change's is a transition, unless either change is
+    a delete (a re-registration after a delete starts afresh). ``direction`` is up or down by
+    level order.
+    """
+    from pyspark.sql import Window
+    changes = changes_once(user_binlog.select("user_id", "seq", "op", "op_ts", "user_level"))
+    w = Window.partitionBy("user_id").orderBy("seq")
+    steps = (changes.withColumn("from_level", F.lag("user_level").over(w))
+             .withColumn("_prev_op", F.lag("op").over(w))
+             .where((F.col("op") != "D") & (F.col("_prev_op") != "D")
+                    & ~F.col("user_level").eqNullSafe(F.col("from_level"))))
+    rank = F.create_map(*[x for i, lv in enumerate(USER_LEVELS) for x in (F.lit(lv), F.lit(i))])
+    direction = (F.when(rank[F.col("user_level")] > rank[F.col("from_level")], "up")
+                 .when(rank[F.col("user_level")] < rank[F.col("from_level")], "down").otherwise("other"))
+    return (steps.withColumn("day", utc_day("op_ts"))
+            .groupBy("day", "from_level", F.col("user_level").alias("to_level"), direction.alias("direction"))
+            .agg(F.count(F.lit(1)).alias("transitions"), F.count_distinct("user_id").alias("users")))
+
+
+def user_level_transitions(spark: SparkSession, base: str) -> DataFrame:
+    return level_transitions(ShopTables(spark, base).user_binlog)
+
+
+USER_LEVEL_TRANSITIONS_SQL = """
+WITH c AS (SELECT DISTINCT ON (seq) user_id, seq, op, op_ts, user_level FROM user_binlog),
+s AS (SELECT *, lag(user_level) OVER w AS from_level, lag(op) OVER w AS prev_op
+      FROM c WINDOW w AS (PARTITION BY user_id ORDER BY seq)),
+t AS (SELECT *, CASE user_level WHEN 'bronze' THEN 0 WHEN 'silver' THEN 1 WHEN 'gold' THEN 2 WHEN 'platinum' THEN 3 END AS r1,
+             CASE from_level WHEN 'bronze' THEN 0 WHEN 'silver' THEN 1 WHEN 'gold' THEN 2 WHEN 'platinum' THEN 3 END AS r0
+      FROM s WHERE op <> 'D' AND prev_op <> 'D' AND user_level IS DISTINCT FROM from_level)
+SELECT CAST(timezone('UTC', op_ts) AS DATE) AS day, from_level, user_level AS to_level,
+       CASE WHEN r1 > r0 THEN 'up' WHEN r1 < r0 THEN 'down' ELSE 'other' END AS direction,
+       COUNT(*) AS transitions, COUNT(DISTINCT user_id) AS users
+FROM t GROUP BY 1, 2, 3, 4
+"""
