@@ -5,10 +5,12 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
+from tests.conftest import data_root
 from tidewater.operators.changes import current_state
-from tidewater.plans.common import changes_once
+from tidewater.plans.common import changes_once, log_once
 from tidewater.sources.tables import SCHEMAS, read_table, table_path
 from tidewater.streaming import logs, orders
 from tidewater.streaming.io import read_stream
@@ -84,9 +86,11 @@ def test_running_totals_retract_across_batches(spark, sf0001):
     assert _rows(got) == _rows(want)
 
 
-def test_hourly_visitors_within_error(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_hourly_visitors_within_error(spark, folder):
+    sf001 = os.path.join(data_root(), folder)
     est = logs.rt_hourly_uv_approx(spark, sf001)
-    raw = read_table(spark, sf001, "app_log").dropDuplicates(["log_id"]).where(F.col("ts").isNotNull())
+    raw = log_once(read_table(spark, sf001, "app_log"), "ts", "channel", "device_id").where(F.col("ts").isNotNull())
     exact = raw.groupBy(F.window("ts", "1 hour").start.alias("window_start"), "channel").agg(
         F.count_distinct("device_id").alias("exact"))
     j = est.join(exact, [est.window_start == exact.window_start, est.channel.eqNullSafe(exact.channel)])
