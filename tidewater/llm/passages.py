@@ -103,11 +103,12 @@ def ask_anchors(runs: Runs, block: int, buckets: int) -> pa.Table:
 def answer_anchors(asked: pa.Table) -> pa.Table:
     """Per asked anchor one bit: whether another block asked for it as well."""
     lists = [np.frombuffer(data.as_buffer(), "<u4") for data in asked["data"]]
-    ordered = np.sort(np.concatenate([np.unique(x) for x in lists]))
-    shared = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
-    if not len(shared):
-        shared = np.array([0], "<u4")[:0]
-    answers = [np.packbits(np.isin(x, shared)).tobytes() for x in lists]
+    ordered = np.sort(np.concatenate(lists))
+    alone = np.append(ordered[1:] != ordered[:-1], True)
+    answers = []
+    for anchors in lists:
+        first = np.searchsorted(ordered, anchors)
+        answers.append(np.packbits(~alone[first]).tobytes())
     return asked.set_column(asked.column_names.index("data"), "data", pa.array(answers, pa.binary()))
 
 

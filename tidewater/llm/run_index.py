@@ -5,14 +5,14 @@ from __future__ import annotations
 import numpy as np
 
 #: Two suffixes differ within this many bytes, as strings are distinct and shorter than half of it.
-_LONGEST = 256
+_LONGEST = 200
 
 
 class RunLengthIndex:
     """The run-compressed Burrows-Wheeler transform of distinct UTF-8 strings of under 128 bytes.
 
-    It keeps the runs, the text position at both ends of every run, and for every set of equal
-    windows the smallest owner. Owners are integers given per string.
+    It keeps the runs, the text position at both ends of every run, and for the rows of equal
+    windows their smallest owner. Owners are integers given per string.
     """
 
     def __init__(self, strings: list[bytes], owners: np.ndarray, window: int):
@@ -27,14 +27,17 @@ class RunLengthIndex:
         ends = self.ends = np.append(self.starts[1:], n)
         self.letters = before[self.starts].astype(np.int64)
         self.sampled = order[self.starts], order[ends - 1]
+        self.row_runs = np.repeat(np.arange(len(ends), dtype=np.int32), ends - self.starts)
         by_letter = np.argsort(self.letters, kind="stable")
         lengths = (ends - self.starts)[by_letter]
         self.mapped = np.empty_like(self.starts)
         self.mapped[by_letter] = np.cumsum(lengths) - lengths
         self.lettered = self.letters[by_letter] * len(by_letter) + by_letter
         lengths = np.fromiter(map(len, strings), np.int64, len(strings)) + 1
-        self.sets = np.flatnonzero(np.diff(windows[order], prepend=-1))
-        self.set_owners = np.minimum.reduceat(np.repeat(owners, lengths)[:n][order], self.sets)
+        windows = windows[order]
+        sets = np.flatnonzero(np.append(True, windows[1:] != windows[:-1]))
+        smallest = np.minimum.reduceat(np.repeat(owners, lengths)[:n][order], sets)
+        self.row_owners = np.repeat(smallest, np.diff(sets, append=n))
 
     def _sorted(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         """The suffixes in order, and per position a number that equal windows share."""
@@ -42,24 +45,30 @@ class RunLengthIndex:
         for i in range(8):
             key |= self.text[i:n + i].astype(np.uint64) << np.uint64(56 - 8 * i)
         size, windows = 8, None
+        factor = 3 if n < 1 << 21 else 2
         while True:
             order = np.argsort(key)
             ordered = key[order]
-            rank = np.empty(n, np.int64)
-            rank[order] = np.cumsum(np.concatenate(([0], ordered[1:] != ordered[:-1])))
-            distinct = rank[order[-1]] == n - 1
-            if windows is None and (distinct or 2 * size > self.window):
-                windows = rank if distinct else self._pairs(rank, self.window - size).astype(np.int64)
+            rank = np.empty(n, np.uint64)
+            rank[order] = np.cumsum(np.concatenate(([1], ordered[1:] != ordered[:-1])), dtype=np.uint64)
+            distinct = rank[order[-1]] == n
+            if windows is None and (distinct or factor * size >= self.window):
+                ahead = self.window - size
+                windows = rank if distinct else self._joined(rank, [size, ahead] if ahead > size else [ahead])
             if distinct or size >= _LONGEST:
                 return order, windows
-            key = self._pairs(rank, size)
-            size *= 2
+            key = self._joined(rank, [size * i for i in range(1, factor)])
+            size *= factor
 
     @staticmethod
-    def _pairs(rank: np.ndarray, ahead: int) -> np.ndarray:
-        later = np.zeros(len(rank), np.int64)
-        later[:max(0, len(rank) - ahead)] = rank[ahead:] + 1
-        return (rank << 32 | later).astype(np.uint64)
+    def _joined(rank: np.ndarray, ahead: list[int]) -> np.ndarray:
+        """Each position's rank together with those further ahead, in 64 bits."""
+        bits = np.uint64(64 // (len(ahead) + 1))
+        key = rank.copy()
+        for step in ahead:
+            key <<= bits
+            key[:-step] |= rank[step:]
+        return key
 
     def _common(self, a: np.ndarray, b: np.ndarray, most: np.ndarray) -> np.ndarray:
         """How many bytes from the text positions a and b on are equal, ``most`` at most."""
@@ -86,7 +95,7 @@ class RunLengthIndex:
         for at in range(width - 1, -1, -1):
             k = active[at]
             letter = table[:k, at].astype(np.int64) + 1
-            run = np.searchsorted(self.starts, row[:k], side="right") - 1
+            run = self.row_runs[row[:k]]
             i = np.flatnonzero(self.letters[run] != letter)
             if len(i):
                 after = np.searchsorted(self.lettered, letter[i] * runs + run[i])
@@ -104,7 +113,7 @@ class RunLengthIndex:
             length[:k] = np.minimum(length[:k] + 1, self.window)
             if at < found.shape[1]:
                 full = np.flatnonzero(length[:k] >= self.window)
-                found[full, at] = self.set_owners[np.searchsorted(self.sets, row[full], side="right") - 1]
+                found[full, at] = self.row_owners[row[full]]
         owners: list[np.ndarray] = [found[0]] * len(strings)
         for i, j in enumerate(order.tolist()):
             owners[j] = found[i, :max(0, lengths[j] - self.window + 1)]

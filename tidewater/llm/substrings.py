@@ -24,7 +24,7 @@ from tidewater.llm import passages
 from tidewater.llm.run_index import RunLengthIndex
 
 WINDOW_BYTES = 50
-GRAM_BYTES = 24
+GRAM_BYTES = 20
 #: Bytes of distinct strings in one index.
 INDEX_BYTES = 1 << 20
 _LAST = np.iinfo(np.int64).max
