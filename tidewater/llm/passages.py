@@ -78,7 +78,9 @@ def anchored_runs(values: np.ndarray, bounds: np.ndarray, window: int, gram: int
     starts = np.flatnonzero(np.cumsum(inside, dtype=np.int8)[:len(least)])
     places = (least[starts] & _PLACE).astype(np.int64)
     new = np.flatnonzero(np.diff(places, prepend=-1))
-    return Runs(starts[new], starts[np.append(new[1:], len(starts))[:len(new)] - 1], hashes[places[new]])
+    # Smallest hashes crowd at the low end; one more product spreads them over all buckets.
+    anchors = hashes[places[new]] * np.uint64(_MULTIPLIER)
+    return Runs(starts[new], starts[np.append(new[1:], len(starts))[:len(new)] - 1], anchors)
 
 
 def buckets_of(anchors: np.ndarray, buckets: int) -> np.ndarray:

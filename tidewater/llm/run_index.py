@@ -41,33 +41,39 @@ class RunLengthIndex:
 
     def _sorted(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         """The suffixes in order, and per position a number that equal windows share."""
+        codes = np.cumsum(np.bincount(self.text, minlength=256) > 0, dtype=np.uint64)
+        coded, width = codes[self.text], int(codes[-1]).bit_length()
+        size, windows = min(8, (64 - n.bit_length()) // width), None
         key = np.zeros(n, np.uint64)
-        for i in range(8):
-            key |= self.text[i:n + i].astype(np.uint64) << np.uint64(56 - 8 * i)
-        size, windows = 8, None
-        factor = 3 if n < 1 << 21 else 2
+        for i in range(size):
+            key = key << np.uint64(width) | coded[i:n + i]
         while True:
-            order = np.argsort(key)
+            order = self._order(key)
             ordered = key[order]
             rank = np.empty(n, np.uint64)
             rank[order] = np.cumsum(np.concatenate(([1], ordered[1:] != ordered[:-1])), dtype=np.uint64)
             distinct = rank[order[-1]] == n
-            if windows is None and (distinct or factor * size >= self.window):
-                ahead = self.window - size
-                windows = rank if distinct else self._joined(rank, [size, ahead] if ahead > size else [ahead])
+            if windows is None and (distinct or 2 * size >= self.window):
+                windows = rank if distinct else self._joined(rank, self.window - size)
             if distinct or size >= _LONGEST:
                 return order, windows
-            key = self._joined(rank, [size * i for i in range(1, factor)])
-            size *= factor
+            key = self._joined(rank, size)
+            size *= 2
 
     @staticmethod
-    def _joined(rank: np.ndarray, ahead: list[int]) -> np.ndarray:
-        """Each position's rank together with those further ahead, in 64 bits."""
-        bits = np.uint64(64 // (len(ahead) + 1))
-        key = rank.copy()
-        for step in ahead:
-            key <<= bits
-            key[:-step] |= rank[step:]
+    def _order(key: np.ndarray) -> np.ndarray:
+        """The places of sorted keys; places sort along in the keys' free bits where these suffice."""
+        bits = np.uint64(len(key).bit_length())
+        if key.max() >> (np.uint64(64) - bits):
+            return np.argsort(key)
+        placed = np.sort(key << bits | np.arange(len(key), dtype=np.uint64))
+        return (placed & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+
+    @staticmethod
+    def _joined(rank: np.ndarray, ahead: int) -> np.ndarray:
+        """Each position's rank together with the one ``ahead`` places on."""
+        key = rank << np.uint64(len(rank).bit_length())
+        key[:-ahead] |= rank[ahead:]
         return key
 
     def _common(self, a: np.ndarray, b: np.ndarray, most: np.ndarray) -> np.ndarray:
