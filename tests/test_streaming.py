@@ -9,10 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_root
+from tests.oracle import assert_matches
 from tidewater.operators.changes import current_state
 from tidewater.plans.common import changes_once, log_once
 from tidewater.sources.tables import SCHEMAS, read_table, table_path
 from tidewater.streaming import logs, orders
+from tidewater.session import run_folder
+from tidewater.sources.tables import ShopTables
 from tidewater.streaming.io import read_stream
 
 
@@ -131,3 +134,27 @@ def test_compaction_keeps_the_resolved_view(spark, sf0001):
     compacted = table.compact_to(spark, winners, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/compacted")
     assert compacted.rows(spark).count() == winners.count() < table.rows(spark).count()
     assert _rows(orders.current_rows(spark, compacted, "order_id", orders.ORDER_COLUMNS)) == before
+
+
+@pytest.fixture(scope="module")
+def arrived_in_six(spark, sf001):
+    """Created orders and successful payments, landed from six batches in arrival order."""
+    out = run_folder(spark, "six_batches")
+    binlog = read_stream(spark, _arriving_files(sf001, "order_binlog", "op_ts", 6, shuffle=True), SCHEMAS["order_binlog"], 1)
+    payments = read_stream(spark, _arriving_files(sf001, "payment_log", "callback_ts", 6), SCHEMAS["payment_log"], 1)
+    return orders.created_orders(spark, binlog, out), orders.successful_payments(spark, payments, out)
+
+
+@pytest.mark.parametrize("job,sql", [
+    (lambda created, paid, shop: orders.gmv_minute(created, shop.province_dim), orders.GMV_MINUTE_SQL),
+    (lambda created, paid, shop: orders.cumulative_today(created), orders.GMV_CUMULATIVE_TODAY_SQL),
+    (lambda created, paid, shop: orders.payment_match(created, paid), orders.PAYMENT_MATCH_SQL),
+    (lambda created, paid, shop: orders.payment_timeouts(created, paid), orders.ORDER_TIMEOUT_SQL),
+])
+def test_order_jobs_are_complete_in_six_batches(spark, sf001, arrived_in_six, job, sql):
+    assert_matches(job(*arrived_in_six, ShopTables(spark, sf001)), sf001, sql)
+
+
+def test_sessions_are_complete_in_six_batches(spark, sf001):
+    log = read_stream(spark, _arriving_files(sf001, "app_log", "recv_ts", 6), SCHEMAS["app_log"], 1)
+    assert_matches(logs.device_sessions(spark, log, run_folder(spark, "six_logs")), sf001, logs.DEVICE_SESSIONS_SQL)

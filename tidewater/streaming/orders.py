@@ -16,9 +16,6 @@ from tidewater.streaming.io import BatchTable, run_available, source_stream
 ORDER_COLUMNS = [c.split()[0] for c in SCHEMAS["order_binlog"].split(", ")]
 USER_COLUMNS = [c.split()[0] for c in SCHEMAS["user_binlog"].split(", ")]
 
-# How long after a change's commit a repeated delivery of it can still arrive.
-REPEAT_DELAY = "1 day"
-
 
 # ---------------------------------------------------------------- current-state upserts
 
@@ -69,35 +66,40 @@ QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY seq DESC) = 1 AND op <>
 
 # ---------------------------------------------------------------- per-minute new orders
 
-def created_orders(stream: DataFrame) -> DataFrame:
-    """Each order once, from its insert row (repeated deliveries dropped)."""
-    return (stream.where(F.col("op") == "I").withWatermark("op_ts", REPEAT_DELAY)
-            .dropDuplicatesWithinWatermark(["order_id"]))
-
-
-def gmv_minute_stream(stream: DataFrame) -> DataFrame:
-    """Per-minute new orders and amount by province and buyer, updated as orders arrive;
-    state per buyer lets distinct buyers be counted exactly on read."""
-    return (created_orders(stream).groupBy(F.window("create_ts", "1 minute"), "province_id", "user_id")
-            .agg(F.count(F.lit(1)).alias("orders"), F.sum(money("total_amount")).cast("decimal(18,2)").alias("gmv"))
-            .select(F.col("window.start").alias("window_start"), "province_id", "user_id", "orders", "gmv"))
-
-
-def rt_gmv_minute(spark: SparkSession, base: str) -> DataFrame:
-    folder = run_folder(spark, "rt_gmv_minute")
-    table = BatchTable(spark, f"{folder}/windows",
-                       "window_start TIMESTAMP, province_id INT, user_id BIGINT, orders BIGINT, gmv DECIMAL(18,2)")
-    run_available(gmv_minute_stream(source_stream(spark, base, "order_binlog")).writeStream.outputMode("update")
-                  .foreachBatch(table.writer()), f"{folder}/checkpoint")
-    per_buyer = table.latest(spark, ["window_start", "province_id", "user_id"], [F.col("batch_id").desc()])
-    windows = per_buyer.groupBy("window_start", "province_id").agg(
-        F.sum("orders").alias("orders"), F.count("user_id").alias("buyers"),
-        F.sum("gmv").cast("decimal(18,2)").alias("gmv"))
-    names = ShopTables(spark, base).province_dim.select("province_id", "province_name")
-    return windows.join(names, "province_id", "left").select(
+CREATED_SCHEMA = ("order_id BIGINT, seq BIGINT, user_id BIGINT, province_id INT, create_ts TIMESTAMP, "
+                  "total_amount DOUBLE")
+
+
+def created_orders(spark: SparkSession, stream: DataFrame, folder: str) -> DataFrame:
+    """Each order once, from its insert row with the lowest ``seq``, however late or often it arrives.
+
+    A batch lands one slim row per order it brings; the row that counts is picked on read, so
+    neither the split into batches nor a clock far ahead can drop an order."""
+    table = BatchTable(spark, f"{folder}/created", CREATED_SCHEMA)
+
+    def inserts(df: DataFrame, batch_id: int) -> DataFrame:
+        return first_per_key(df.where(F.col("op") == "I"), ["order_id"], [F.col("seq")])
+
+    run_available(stream.writeStream.foreachBatch(table.writer(inserts)), f"{folder}/created_checkpoint")
+    return table.latest(spark, ["order_id"], [F.col("seq"), F.col("batch_id")]).drop("batch_id")
+
+
+def gmv_minute(created: DataFrame, province_dim: DataFrame) -> DataFrame:
+    """Per minute and province: new orders, distinct buyers and amount."""
+    windows = (created.groupBy(F.window("create_ts", "1 minute").start.alias("window_start"), "province_id", "user_id")
+               .agg(F.count(F.lit(1)).alias("orders"), F.sum(money("total_amount")).alias("gmv"))
+               .groupBy("window_start", "province_id")
+               .agg(F.sum("orders").alias("orders"), F.count("user_id").alias("buyers"),
+                    F.sum("gmv").cast("decimal(18,2)").alias("gmv")))
+    return windows.join(province_dim.select("province_id", "province_name"), "province_id", "left").select(
         "window_start", "province_id", "province_name", "orders", "buyers", "gmv")
 
 
+def rt_gmv_minute(spark: SparkSession, base: str, max_files: int | None = None) -> DataFrame:
+    created = created_orders(spark, source_stream(spark, base, "order_binlog", max_files), run_folder(spark, "rt_gmv_minute"))
+    return gmv_minute(created, ShopTables(spark, base).province_dim)
+
+
 GMV_MINUTE_SQL = """
 WITH o AS (SELECT * FROM order_binlog WHERE op = 'I'
            QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY seq) = 1)
@@ -108,25 +110,21 @@ FROM o LEFT JOIN province_dim p ON o.province_id = p.province_id GROUP BY 1, 2,
 """
 
 
-def cumulative_today(spark: SparkSession, stream: DataFrame, folder: str) -> DataFrame:
+def cumulative_today(created: DataFrame) -> DataFrame:
     """Per UTC day and minute with new orders: orders and amount accumulated since midnight.
 
-    The stream maintains per-minute counts; the curve is a running sum over the minutes of
-    each day (at most 1,440 rows per day)."""
-    table = BatchTable(spark, f"{folder}/minutes", "minute_end TIMESTAMP, orders BIGINT, gmv DECIMAL(18,2)")
-    per_minute = (created_orders(stream).groupBy(F.window("create_ts", "1 minute"))
-                  .agg(F.count(F.lit(1)).alias("orders"), F.sum(money("total_amount")).cast("decimal(18,2)").alias("gmv"))
-                  .select(F.col("window.end").alias("minute_end"), "orders", "gmv"))
-    run_available(per_minute.writeStream.outputMode("update").foreachBatch(table.writer()), f"{folder}/checkpoint")
-    minutes = table.latest(spark, ["minute_end"], [F.col("batch_id").desc()])
-    minutes = minutes.withColumn("day", utc_day(F.col("minute_end") - F.expr("INTERVAL 1 MINUTE")))
+    The curve is a running sum over the minutes of each day (at most 1,440 rows per day)."""
+    minutes = (created.groupBy(F.window("create_ts", "1 minute").end.alias("minute_end"))
+               .agg(F.count(F.lit(1)).alias("orders"), F.sum(money("total_amount")).cast("decimal(18,2)").alias("gmv"))
+               .withColumn("day", utc_day(F.col("minute_end") - F.expr("INTERVAL 1 MINUTE"))))
     w = Window.partitionBy("day").orderBy("minute_end").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return minutes.select("day", "minute_end", F.sum("orders").over(w).alias("orders_so_far"),
                           F.sum(F.coalesce("gmv", F.lit(0))).over(w).cast("decimal(18,2)").alias("gmv_so_far"))
 
 
-def rt_gmv_cumulative_today(spark: SparkSession, base: str) -> DataFrame:
-    return cumulative_today(spark, source_stream(spark, base, "order_binlog"), run_folder(spark, "rt_gmv_cumulative_today"))
+def rt_gmv_cumulative_today(spark: SparkSession, base: str, max_files: int | None = None) -> DataFrame:
+    return cumulative_today(created_orders(spark, source_stream(spark, base, "order_binlog", max_files),
+                                           run_folder(spark, "rt_gmv_cumulative_today")))
 
 
 GMV_CUMULATIVE_TODAY_SQL = """
@@ -245,52 +243,75 @@ FROM cur WHERE op <> 'D' GROUP BY 1
 
 # ---------------------------------------------------------------- payments within 15 minutes
 
-# Event-time lateness tolerated on each side of the order-payment join; payment callbacks
-# can reach us up to about 12 hours after the payment.
-JOIN_LATENESS = "1 day"
 PAY_WINDOW_SECONDS = 900
+PAYMENT_SCHEMA = "pay_id BIGINT, order_id BIGINT, pay_ts TIMESTAMP, amount DOUBLE, callback_ts TIMESTAMP"
 
 
-def order_payment_pairs(orders: DataFrame, payments: DataFrame, lateness: str = JOIN_LATENESS) -> DataFrame:
-    """Created orders left-joined to successful payments of the same order with
-    ``create_ts <= pay_ts <= create_ts + 15 minutes``; an unmatched order is emitted once the
-    watermark passes its window."""
-    o = (orders.where(F.col("op") == "I").select("order_id", "user_id", "province_id", "create_ts", "total_amount")
-         .withWatermark("create_ts", lateness))
-    p = (payments.where(F.col("status") == "success")
-         .select(F.col("order_id").alias("p_order_id"), "pay_id", "pay_ts", F.col("amount").alias("pay_amount"))
-         .withWatermark("pay_ts", lateness))
-    cond = ((F.col("order_id") == F.col("p_order_id")) & (F.col("pay_ts") >= F.col("create_ts"))
-            & (F.col("pay_ts") <= F.col("create_ts") + F.expr(f"INTERVAL {PAY_WINDOW_SECONDS} SECONDS")))
-    return o.join(p, cond, "leftOuter").drop("p_order_id")
+def successful_payments(spark: SparkSession, stream: DataFrame, folder: str) -> DataFrame:
+    """Each successful payment once, from its first callback, whenever that arrives."""
+    table = BatchTable(spark, f"{folder}/payments", PAYMENT_SCHEMA)
+    first = [F.col("callback_ts").asc_nulls_last(), F.col("pay_ts"), F.col("amount"), F.col("order_id")]
 
+    def successes(df: DataFrame, batch_id: int) -> DataFrame:
+        return first_per_key(df.where(F.col("status") == "success"), ["pay_id"], first)
 
-PAIR_SCHEMA = ("order_id BIGINT, user_id BIGINT, province_id INT, create_ts TIMESTAMP, total_amount DOUBLE, "
-               "pay_id BIGINT, pay_ts TIMESTAMP, pay_amount DOUBLE")
+    run_available(stream.writeStream.foreachBatch(table.writer(successes)), f"{folder}/payments_checkpoint")
+    return table.latest(spark, ["pay_id"], first).drop("batch_id")
 
 
-def land_pairs(spark: SparkSession, orders: DataFrame, payments: DataFrame, folder: str) -> DataFrame:
-    out = f"{folder}/pairs"
-    run_available(order_payment_pairs(orders, payments).writeStream.outputMode("append").format("parquet")
-                  .option("path", out), f"{folder}/checkpoint")
-    return spark.read.schema(PAIR_SCHEMA).parquet(out)
+def order_payment_pairs(created: DataFrame, payments: DataFrame) -> DataFrame:
+    """Created orders left-joined to their payments with ``create_ts <= pay_ts <= create_ts + 15 minutes``."""
+    paid = payments.select("order_id", "pay_id", "pay_ts", F.col("amount").alias("pay_amount")).alias("p")
+    deadline = F.col("o.create_ts") + F.expr(f"INTERVAL {PAY_WINDOW_SECONDS} SECONDS")
+    within = (F.col("o.order_id") == F.col("p.order_id")) & F.col("p.pay_ts").between(F.col("o.create_ts"), deadline)
+    return created.alias("o").join(paid, within, "left").select("o.*", "pay_id", "pay_ts", "pay_amount")
 
 
-def payment_match(spark: SparkSession, orders: DataFrame, payments: DataFrame, folder: str) -> DataFrame:
+def payment_match(created: DataFrame, payments: DataFrame) -> DataFrame:
     """Each created order with its earliest matching payment (then smallest pay id), or none."""
-    pairs = land_pairs(spark, orders, payments, folder)
-    best = first_per_key(pairs, ["order_id"], [F.col("pay_ts").asc_nulls_last(), F.col("pay_id").asc_nulls_last()])
+    best = first_per_key(order_payment_pairs(created, payments), ["order_id"],
+                         [F.col("pay_ts").asc_nulls_last(), F.col("pay_id").asc_nulls_last()])
     secs = F.floor((F.unix_micros("pay_ts") - F.unix_micros("create_ts")) / 1_000_000).cast("long")
     return best.select("order_id", "user_id", "create_ts", "total_amount", "pay_id", "pay_ts", "pay_amount",
                        secs.alias("pay_seconds"))
 
 
-def payment_timeouts(spark: SparkSession, orders: DataFrame, payments: DataFrame, folder: str) -> DataFrame:
+def payment_timeouts(created: DataFrame, payments: DataFrame) -> DataFrame:
     """Created orders with no successful payment within 15 minutes of creation."""
-    pairs = land_pairs(spark, orders, payments, folder)
-    per = pairs.groupBy("order_id").agg(F.first("user_id").alias("user_id"), F.first("province_id").alias("province_id"),
-                                        F.first("create_ts").alias("create_ts"), F.first("total_amount").alias("total_amount"),
-                                        F.count("pay_id").alias("_paid"))
-    return per.where(F.col("_paid") == 0).select(
+    return order_payment_pairs(created, payments).where(F.col("pay_ts").isNull()).select(
         "order_id", "user_id", "province_id", "create_ts",
         (F.col("create_ts") + F.expr(f"INTERVAL {PAY_WINDOW_SECONDS} SECONDS")).alias("deadline"), "total_amount")
+
+
+def _landed(spark: SparkSession, base: str, job: str, max_files: int | None) -> tuple[DataFrame, DataFrame]:
+    folder = run_folder(spark, job)
+    return (created_orders(spark, source_stream(spark, base, "order_binlog", max_files), folder),
+            successful_payments(spark, source_stream(spark, base, "payment_log", max_files), folder))
+
+
+def rt_payment_match(spark: SparkSession, base: str, max_files: int | None = None) -> DataFrame:
+    return payment_match(*_landed(spark, base, "rt_payment_match", max_files))
+
+
+def rt_order_timeout(spark: SparkSession, base: str, max_files: int | None = None) -> DataFrame:
+    return payment_timeouts(*_landed(spark, base, "rt_order_timeout", max_files))
+
+
+PAYMENT_MATCH_SQL = """
+WITH o AS (SELECT * FROM order_binlog WHERE op = 'I'
+           QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY seq) = 1),
+p AS (SELECT * FROM payment_log WHERE status = 'success'
+      QUALIFY row_number() OVER (PARTITION BY pay_id ORDER BY callback_ts) = 1),
+m AS (SELECT o.order_id, o.user_id, o.create_ts, o.total_amount, p.pay_id, p.pay_ts, p.amount AS pay_amount
+      FROM o LEFT JOIN p ON p.order_id = o.order_id AND p.pay_ts BETWEEN o.create_ts AND o.create_ts + INTERVAL 15 MINUTE
+      QUALIFY row_number() OVER (PARTITION BY o.order_id ORDER BY p.pay_ts NULLS LAST, p.pay_id NULLS LAST) = 1)
+SELECT *, CAST(floor((epoch_us(pay_ts) - epoch_us(create_ts)) / 1000000) AS BIGINT) AS pay_seconds FROM m
+"""
+
+ORDER_TIMEOUT_SQL = """
+WITH o AS (SELECT * FROM order_binlog WHERE op = 'I'
+           QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY seq) = 1)
+SELECT order_id, user_id, province_id, create_ts, create_ts + INTERVAL 15 MINUTE AS deadline, total_amount
+FROM o WHERE NOT EXISTS (SELECT 1 FROM payment_log p WHERE p.order_id = o.order_id AND p.status = 'success'
+                         AND p.pay_ts BETWEEN o.create_ts AND o.create_ts + INTERVAL 15 MINUTE)
+"""
