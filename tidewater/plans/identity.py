@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.operators.components import connected_components
 from tidewater.session import checkpoint_root
 from tidewater.sources.tables import ShopTables
 
@@ -15,39 +16,22 @@ def device_user_links(app_log: DataFrame) -> DataFrame:
             .select("device_id", "user_id").distinct())
 
 
-def identity_components(links: DataFrame, max_rounds: int = 100) -> DataFrame:
+def identity_components(links: DataFrame) -> DataFrame:
     """Connected components of the device-user graph, labelled by their smallest user id.
 
-    Labels propagate in rounds: every device takes the smallest label of its users and every
-    user the smallest label of its devices (and then the label of that label), until no
-    label changes. Each round is a join
-    and a grouped minimum (partial aggregation, so a device with many users is reduced
-    map-side); labels are checkpointed every round to keep the plan short.
+    Users sort before devices as graph nodes, by id, so a component's smallest node is that user.
     """
-    spark = links.sparkSession
-    checkpoint_root(spark)
+    checkpoint_root(links.sparkSession)
     links = links.checkpoint()
-    device = links.groupBy("device_id").agg(F.min("user_id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        user = (links.join(device, "device_id").groupBy("user_id").agg(F.min("label").alias("label")))
-        # Pointer jumping: a user also takes the label of its own label, which shortens
-        # long chains the way path compression does; labels stay users of the component.
-        hop = user.select(F.col("user_id").alias("label"), F.col("label").alias("_hop"))
-        user = user.join(hop, "label", "left").select(
-            "user_id", F.least("label", F.coalesce("_hop", "label")).alias("label"))
-        new = (links.join(user, "user_id").groupBy("device_id").agg(F.min("label").alias("label"))).checkpoint()
-        changed = new.join(device.withColumnRenamed("label", "old"), "device_id").where(
-            F.col("label") != F.col("old")).limit(1).count()
-        device = new
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"identity labels did not settle in {max_rounds} rounds")
-    users = links.join(device, "device_id").select("user_id", "label").distinct()
-    sizes_u = users.groupBy("label").agg(F.count(F.lit(1)).alias("component_users"))
-    sizes_d = device.groupBy("label").agg(F.count(F.lit(1)).alias("component_devices"))
-    return (device.join(sizes_u, "label").join(sizes_d, "label")
-            .select("device_id", F.col("label").alias("identity_id"), "component_users", "component_devices"))
+    nodes = links.select(F.concat(F.lit("device "), "device_id").alias("device"),
+                         F.concat(F.lit(" user "), F.lpad(F.col("user_id").cast("string"), 20, "0")).alias("user"))
+    found = connected_components(nodes, "device", "user").withColumn(
+        "identity_id", F.substring("component", 7, 20).cast("long"))
+    is_user = F.col("node").startswith(" user ")
+    sizes = found.groupBy("identity_id").agg(F.count_if(is_user).alias("component_users"),
+                                             F.count_if(~is_user).alias("component_devices"))
+    return found.where(~is_user).join(sizes, "identity_id").select(
+        F.expr("substring(node, 8)").alias("device_id"), "identity_id", "component_users", "component_devices")
 
 
 def device_user_identity_graph(spark: SparkSession, base: str) -> DataFrame:
