@@ -4,6 +4,7 @@ and resumption of the daily run after a failure."""
 import os
 import tempfile
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -76,3 +77,20 @@ def test_daily_run_resumes_after_failure(spark, sf0001):
     daily_run.run_day(spark, sf0001, wh, "2026-03-16")
     assert _rows(spark.read.parquet(f"{wh}/dws/user_day").where(F.col("day") == "2026-03-15")) == \
         _rows(spark.read.parquet(f"{clean}/dws/user_day").where(F.col("day") == "2026-03-15"))
+
+
+def test_daily_run_refreshes_a_finished_day(spark, sf0001):
+    """Half of the log arrives after the day's first run has finished."""
+    base, late, fresh = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(3))
+    for file in os.listdir(sf0001):
+        if file != "app_log.parquet":
+            os.symlink(f"{sf0001}/{file}", f"{base}/{file}")
+    log = pq.read_table(f"{sf0001}/app_log.parquet")
+    pq.write_table(log.slice(0, log.num_rows // 2), f"{base}/app_log.parquet")
+    before = _rows(daily_run.run_day(spark, base, late, "2026-03-15"))
+    pq.write_table(log, f"{base}/app_log.parquet")
+    spark.catalog.refreshByPath(base)
+    after = _rows(daily_run.run_day(spark, base, late, "2026-03-15"))
+    assert after == _rows(daily_run.run_day(spark, base, fresh, "2026-03-15")) != before
+    for part in ("dws/user_day", "dws/sku_day", "dwd/log_split", "ads/daily_kpi"):
+        assert _rows(spark.read.parquet(f"{late}/{part}")) == _rows(spark.read.parquet(f"{fresh}/{part}"))

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.plans import ads, dwd, dws, ods
 from tidewater.session import run_folder
-from tidewater.sources.files import write_partitions
+from tidewater.sources.files import replace_partition
 from tidewater.sources.tables import ShopTables
 
 # Steps of the daily run, in order; each is recorded when it finishes.
@@ -19,13 +21,19 @@ class StepFailed(RuntimeError):
 
 
 class StepLog:
-    """Finished steps of one run, one marker file per step in a shared folder."""
+    """Finished steps of one day's runs, one marker file per step in a shared folder per run.
+
+    A run that stopped part-way is taken up again; once all its steps are done, the next
+    call starts a new run and so refreshes the day from whatever has arrived since."""
 
     def __init__(self, spark: SparkSession, path: str):
         jvm = spark.sparkContext._jvm
         self._path = jvm.org.apache.hadoop.fs.Path
-        self.root = path.rstrip("/")
-        self.fs = self._path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self.fs = self._path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        run = 1
+        while self.fs.exists(self._path(f"{path}/run={run}/{STEPS[-1]}.done")):
+            run += 1
+        self.root = f"{path}/run={run}"
 
     def done(self, step: str) -> bool:
         return self.fs.exists(self._path(f"{self.root}/{step}.done"))
@@ -43,30 +51,28 @@ def run_day(spark: SparkSession, base: str, warehouse: str, day: str, stop_befor
     ``base``: raw partitions by arrival day, detail facts, summaries and the report row of
     the day (from all rows however late they arrived), then the user history whole.
 
-    Only partitions of ``day`` are replaced, so reruns and other days are untouched; steps
-    already recorded as finished are skipped, so a rerun resumes after a failure.
+    Only partitions of ``day`` are replaced, also where nothing is left for them, so other days
+    are untouched. A call after a failure skips the steps that had finished; a call after a
+    finished run refreshes the day anew.
     """
     t = ShopTables(spark, base)
     log = StepLog(spark, f"{warehouse}/_steps/{day}")
+
+    def replace(table: str, rows: DataFrame, column: str, within: Sequence[str] = ()) -> None:
+        replace_partition(_day_rows(rows, column, day), f"{warehouse}/{table}", column, day, within=within)
+
     actions = {
         "load_raw": lambda: ods.load_all_raw_day(spark, base, f"{warehouse}/ods", day),
         "build_detail": lambda: (
-            write_partitions(_day_rows(dwd.log_split(t.app_log), "event_day", day), f"{warehouse}/dwd/log_split",
-                             ["route", "event_day"]),
-            write_partitions(_day_rows(dwd.page_views(t.app_log), "event_day", day), f"{warehouse}/dwd/page_view",
-                             ["event_day"]),
-            write_partitions(_day_rows(dwd.order_detail_fact(t.order_detail, t.order_binlog, t.sku_dim, t.province_dim),
-                                       "order_day", day), f"{warehouse}/dwd/order_detail", ["order_day"]),
-            write_partitions(_day_rows(dwd.payment_success_fact(t.payment_log, t.order_binlog), "pay_day", day),
-                             f"{warehouse}/dwd/payment_success", ["pay_day"])),
+            replace("dwd/log_split", dwd.log_split(t.app_log), "event_day", ["route"]),
+            replace("dwd/order_detail", dwd.order_detail_fact(t.order_detail, t.order_binlog, t.sku_dim, t.province_dim),
+                    "order_day"),
+            replace("dwd/payment_success", dwd.payment_success_fact(t.payment_log, t.order_binlog), "pay_day")),
         "build_summary": lambda: (
-            write_partitions(_day_rows(dws.user_day(t.app_log, t.order_binlog, t.payment_log), "day", day),
-                             f"{warehouse}/dws/user_day", ["day"]),
-            write_partitions(_day_rows(dws.sku_day(t.order_detail, t.app_log), "day", day),
-                             f"{warehouse}/dws/sku_day", ["day"])),
-        "build_report": lambda: write_partitions(
-            ads.daily_kpi(t.app_log, t.user_binlog, t.order_binlog, t.payment_log, day, day),
-            f"{warehouse}/ads/daily_kpi", ["day"]),
+            replace("dws/user_day", dws.user_day(t.app_log, t.order_binlog, t.payment_log), "day"),
+            replace("dws/sku_day", dws.sku_day(t.order_detail, t.app_log), "day")),
+        "build_report": lambda: replace(
+            "ads/daily_kpi", ads.daily_kpi(t.app_log, t.user_binlog, t.order_binlog, t.payment_log, day, day), "day"),
         "rebuild_user_history": lambda: dwd.user_history(t.user_binlog).write.mode("overwrite").parquet(
             f"{warehouse}/dim/user_history"),
     }
