@@ -13,7 +13,7 @@ from tests.oracle import assert_matches
 from tidewater.operators.changes import current_state
 from tidewater.plans.common import changes_once, log_once
 from tidewater.sources.tables import SCHEMAS, read_table, table_path
-from tidewater.streaming import logs, orders
+from tidewater.streaming import headlines, logs, orders
 from tidewater.session import run_folder
 from tidewater.sources.tables import ShopTables
 from tidewater.streaming.io import read_stream
@@ -158,3 +158,25 @@ def test_order_jobs_are_complete_in_six_batches(spark, sf001, arrived_in_six, jo
 def test_sessions_are_complete_in_six_batches(spark, sf001):
     log = read_stream(spark, _arriving_files(sf001, "app_log", "recv_ts", 6), SCHEMAS["app_log"], 1)
     assert_matches(logs.device_sessions(spark, log, run_folder(spark, "six_logs")), sf001, logs.DEVICE_SESSIONS_SQL)
+
+
+@pytest.mark.parametrize("job,sql", [
+    (logs.traffic_minute, logs.TRAFFIC_MINUTE_SQL), (logs.page_uv_sliding, logs.PAGE_UV_SLIDING_SQL),
+    (logs.user_running_totals, logs.USER_RUNNING_TOTALS_SQL), (logs.top_sku_hourly, logs.TOP_SKU_HOURLY_SQL),
+    (logs.error_alerts, logs.ERROR_ALERT_SQL), (logs.corrected_sessions, logs.DEVICE_SESSIONS_LATE_SQL),
+])
+def test_log_jobs_count_redeliveries_once_however_late(spark, sf0001, job, sql):
+    """Three batches in reverse order of arrival, so first deliveries come after their repeats."""
+    log = read_stream(spark, _arriving_files(sf0001, "app_log", "recv_ts", 3, shuffle=True), SCHEMAS["app_log"], 1)
+    assert_matches(job(spark, log, run_folder(spark, "reversed_logs")), sf0001, sql)
+
+
+def test_headlines_and_shares_in_reversed_batches(spark, sf0001):
+    def stream(name, order_by):
+        return read_stream(spark, _arriving_files(sf0001, name, order_by, 3, shuffle=True), SCHEMAS[name], 1)
+    payments = stream("payment_log", "callback_ts")
+    hours = headlines.hourly_headlines(spark, stream("app_log", "recv_ts"), stream("order_binlog", "op_ts"), payments,
+                                       run_folder(spark, "reversed_run"))
+    assert_matches(hours, sf0001, headlines.HOURLY_HEADLINES_SQL)
+    shares = orders.split_payments(spark, payments, stream("order_detail", "create_ts"), run_folder(spark, "reversed_shares"))
+    assert_matches(shares, sf0001, orders.PAYMENT_SPLIT_SQL)

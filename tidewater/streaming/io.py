@@ -67,6 +67,19 @@ def _mkdirs(spark: SparkSession, path: str) -> None:
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(p)
 
 
+def touched_groups(rows: DataFrame, batch_id: int, key: str, group: str, order: Sequence[Column]) -> DataFrame:
+    """All rows of the groups that a batch changes, the winner per ``key`` only.
+
+    ``rows`` are a batch-fed table's rows up to the batch. A row that moves its key to another
+    group changes both; a group left without rows stays as one row with a NULL ``key``. Earlier
+    rows are filtered against the batch's few keys and groups before anything is sorted.
+    """
+    brought = rows.where(F.col("batch_id") == batch_id).select(key).distinct()
+    groups = rows.join(brought, key, "left_semi").select(group).distinct()
+    members = rows.join(groups, group, "left_semi").select(key).distinct()
+    return groups.join(first_per_key(rows.join(members, key, "left_semi"), [key], order), group, "left")
+
+
 class BatchTable:
     """A table fed by micro-batches and resolved on read.
 

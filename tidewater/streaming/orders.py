@@ -4,7 +4,7 @@ the day's cumulative curve."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.columns import money, utc_day
@@ -171,13 +171,17 @@ def retracting_totals(spark: SparkSession, stream: DataFrame, folder: str, group
     """Totals per ``group`` over the current state of every order, kept current per batch.
 
     Each batch merges its changes into the order state and lands, per group, the new minus
-    the old contribution of the orders it touched; the totals are the sums of those
-    differences, so an order that leaves a status or is deleted is retracted from its old
+    the old contribution of the orders it touched. The sums of those differences go to
+    ``totals``, one current row per group, so an order that leaves a status or is deleted is retracted from its old
     group. A retried batch reads only the state of lower batch ids and rewrites its folders.
     """
     state = BatchTable(spark, f"{folder}/orders", STATE_SCHEMA)
-    deltas = BatchTable(spark, f"{folder}/deltas",
-                        f"{group} {group_type}, orders BIGINT, amount DECIMAL(28,2), cancelled BIGINT")
+    schema = f"{group} {group_type}, orders BIGINT, amount DECIMAL(28,2), cancelled BIGINT"
+    deltas = BatchTable(spark, f"{folder}/deltas", schema)
+    current = BatchTable(spark, f"{folder}/totals", schema)
+
+    def summed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(group).agg(*[F.sum(c).alias(c) for c in ("orders", "amount", "cancelled")])
 
     def contributions(st: DataFrame) -> DataFrame:
         live = st.where(F.col("op") != "D")
@@ -196,17 +200,14 @@ def retracting_totals(spark: SparkSession, stream: DataFrame, folder: str, group
         new = merge_order_state(old, changes).persist()
         state.write(new, batch_id)
         neg = contributions(old).select(group, *[(-F.col(c)).alias(c) for c in ("orders", "amount", "cancelled")])
-        delta = contributions(new).unionByName(neg).groupBy(group).agg(
-            *[F.sum(c).alias(c) for c in ("orders", "amount", "cancelled")])
-        deltas.write(delta, batch_id)
+        deltas.write(summed(contributions(new).unionByName(neg)), batch_id)
+        current.write(summed(deltas.rows(spark, before_batch=batch_id + 1)), batch_id)
         old.unpersist()
         new.unpersist()
 
     run_available(stream.writeStream.foreachBatch(land), f"{folder}/checkpoint")
-    totals = deltas.rows(spark).groupBy(group).agg(
-        F.sum("orders").alias("orders"), F.sum("amount").cast("decimal(18,2)").alias("amount"),
-        F.sum("cancelled").alias("cancelled"))
-    return totals.where(F.col("orders") > 0)
+    totals = current.latest(spark, [group], [F.col("batch_id").desc()])
+    return totals.withColumn("amount", F.col("amount").cast("decimal(18,2)")).where("orders > 0").drop("batch_id")
 
 
 def rt_province_gmv_running(spark: SparkSession, base: str) -> DataFrame:
@@ -315,3 +316,63 @@ SELECT order_id, user_id, province_id, create_ts, create_ts + INTERVAL 15 MINUTE
 FROM o WHERE NOT EXISTS (SELECT 1 FROM payment_log p WHERE p.order_id = o.order_id AND p.status = 'success'
                          AND p.pay_ts BETWEEN o.create_ts AND o.create_ts + INTERVAL 15 MINUTE)
 """
+
+
+# ---------------------------------------------------------------- payments divided over order lines
+
+LINE_SCHEMA = "detail_id BIGINT, order_id BIGINT, sku_id BIGINT, split_total_amount DOUBLE"
+
+
+def payment_shares(payments: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each order's payment divided over its lines to the cent, in proportion to their amounts.
+
+    ``payments`` holds one row per order, ``lines`` one per line. Shares are rounded half up in whole
+    cents; the line with the largest id takes what the others leave, so they add up exactly. A payment
+    without lines stays whole, in one row without a line.
+    """
+    def cents(c: str) -> Column:
+        return (F.coalesce(money(c), F.lit(0)) * 100).cast("decimal(18,0)")
+
+    weighed = lines.select("order_id", "detail_id", "sku_id", cents("split_total_amount").alias("weight"))
+    per_order = weighed.groupBy("order_id").agg(F.sum("weight").cast("decimal(18,0)").alias("total"), F.max("detail_id").alias("last"))
+    paid = payments.select("order_id", "pay_id", "pay_ts", cents("amount").alias("paid")).join(per_order, "order_id", "left")
+    share = F.when(F.col("total") != 0, F.expr("(2 * paid * weight + total) div (2 * total)")).otherwise(0)
+    rows = paid.join(weighed, "order_id", "left").withColumn("share", share)
+    others = rows.where("detail_id <> last").groupBy("order_id").agg(F.sum("share").alias("taken"))
+    rest = F.col("paid") - F.coalesce("taken", F.lit(0))
+    cents_due = F.when(F.col("detail_id") != F.col("last"), F.col("share")).otherwise(rest)
+    return rows.join(others, "order_id", "left").select(
+        "order_id", "pay_id", "pay_ts", "detail_id", "sku_id", (cents_due.cast("decimal(18,2)") / 100).cast("decimal(18,2)").alias("paid_share"))
+
+
+def split_payments(spark: SparkSession, payments: DataFrame, lines: DataFrame, folder: str) -> DataFrame:
+    """``payment_shares`` over two streams. Both sides land and meet on read, so a further line
+    or an earlier payment corrects the shares of its order whenever it arrives."""
+    paid = BatchTable(spark, f"{folder}/payments", PAYMENT_SCHEMA)
+    bought = BatchTable(spark, f"{folder}/lines", LINE_SCHEMA)
+    first = [F.col("pay_ts"), F.col("pay_id"), F.col("amount")]
+    run_available(payments.writeStream.foreachBatch(paid.writer(
+        lambda df, _: first_per_key(df.where("status = 'success'"), ["order_id"], first))), f"{folder}/payments_checkpoint")
+    run_available(lines.writeStream.foreachBatch(bought.writer(lambda df, _: df.dropDuplicates(["detail_id"]))),
+                  f"{folder}/lines_checkpoint")
+    return payment_shares(paid.latest(spark, ["order_id"], first), bought.rows(spark).dropDuplicates(["detail_id"]))
+
+
+def rt_payment_split(spark: SparkSession, base: str, max_files: int | None = None) -> DataFrame:
+    return split_payments(spark, source_stream(spark, base, "payment_log", max_files),
+                          source_stream(spark, base, "order_detail", max_files), run_folder(spark, "rt_payment_split"))
+
+
+PAYMENT_SPLIT_SQL = """
+WITH p AS (SELECT order_id, pay_id, pay_ts, CAST(round(amount * 100) AS HUGEINT) AS a FROM payment_log WHERE status = 'success'
+           QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY pay_ts, pay_id, amount) = 1),
+l AS (SELECT DISTINCT ON (detail_id) detail_id, order_id, sku_id,
+             CAST(round(COALESCE(split_total_amount, 0) * 100) AS HUGEINT) AS w FROM order_detail),
+s AS (SELECT p.*, l.detail_id, l.sku_id, w, SUM(w) OVER o AS t, MAX(l.detail_id) OVER o AS last
+      FROM p LEFT JOIN l USING (order_id) WINDOW o AS (PARTITION BY order_id)),
+c AS (SELECT *, CASE WHEN detail_id = last OR detail_id IS NULL OR t = 0 THEN 0
+                     ELSE CAST((2 * a * w + t) // (2 * t) AS HUGEINT) END AS part FROM s)
+SELECT order_id, pay_id, pay_ts, detail_id, sku_id,
+       CAST(CAST(CASE WHEN detail_id = last OR detail_id IS NULL THEN a - SUM(part) OVER (PARTITION BY order_id)
+                      ELSE part END AS DECIMAL(18,2)) / 100 AS DECIMAL(18,2)) AS paid_share FROM c
+"""
