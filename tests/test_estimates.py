@@ -4,9 +4,9 @@ identity graph against a union-find over the same links."""
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from tidewater.plans import approx, identity, models
+from tidewater.plans import approx, identity, models, quality
 from tidewater.plans.common import first_images, log_once
-from tidewater.sources.tables import read_table
+from tidewater.sources.tables import SCHEMAS, ShopTables, read_table
 
 
 def test_daily_sketches_merge_within_error(spark, sf001):
@@ -113,3 +113,24 @@ def test_forecast_and_segments_cover_their_keys(spark, sf001):
     buyers = first_images(read_table(spark, sf001, "order_binlog"), "user_id").where(
         F.col("user_id").isNotNull()).select("user_id").distinct().count()
     assert seg.count() == buyers and {r["segment"] for r in seg.select("segment").distinct().collect()} <= {1, 2, 3, 4}
+
+
+def test_column_profiles_match_exact_counts(spark, sf001):
+    profile = {(r.table_name, r.column_name): r for r in quality.raw_table_profile(spark, sf001).collect()}
+    shop = ShopTables(spark, sf001)
+    assert len(profile) == sum(len(getattr(shop, name).columns) for name in SCHEMAS)
+    for name in SCHEMAS:
+        table = getattr(shop, name)
+        text = [f.name for f in table.schema if f.dataType.simpleString() == "string"]
+        exact = table.agg(*[F.count_distinct(c).alias(c) for c in table.columns]).first()
+        known = table.agg(F.count("*").alias("rows"), *[F.count(c).alias(c) for c in table.columns]).first()
+        blank = table.agg(*[F.count_if(F.trim(c) == "").alias(c) for c in text]).first()
+        for c in table.columns:
+            row = profile[name, c]
+            assert (row.rows, row.nulls, row.blanks) == (known.rows, known.rows - known[c], blank[c] if c in text else 0)
+            assert abs(row.distinct_values - exact[c]) <= max(2, 0.05 * exact[c])
+
+
+def test_profile_of_an_empty_table(spark):
+    rows = quality.profile_columns(spark.createDataFrame([], "a string, b int"), "empty").collect()
+    assert [tuple(r) for r in rows] == [("empty", "a", 0, 0, 0, 0), ("empty", "b", 0, 0, 0, 0)]

@@ -156,7 +156,7 @@ def test_co_purchase_pairs_with_oversize_baskets(spark):
 
     from tidewater.plans.trade import co_purchase_pairs
     rnd = random.Random(17)
-    # Made-up order lines: many small baskets and a few baskets far above the pairing limit.
+    # Made-up order lines: many small baskets and a few baskets of several slices.
     lines, did = [], 0
     for o in range(120):
         size = rnd.choice([1, 2, 3, 4]) if o % 15 else rnd.randint(12, 25)
@@ -166,7 +166,7 @@ def test_co_purchase_pairs_with_oversize_baskets(spark):
     lines.append(lines[0])  # an exact repeated copy of a line
     df = spark.createDataFrame(lines, "detail_id long, order_id long, sku_id long")
     got = {(r["sku_a"], r["sku_b"]): (r["together"], r["orders_a"], r["orders_b"])
-           for r in co_purchase_pairs(df, max_basket=5).collect()}
+           for r in co_purchase_pairs(df, basket_slice=5).collect()}
     baskets = {}
     for _, o, sku in lines:
         baskets.setdefault(o, set()).add(sku)

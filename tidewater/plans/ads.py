@@ -361,7 +361,7 @@ FROM u GROUP BY 1
 
 def order_status_rates(order_binlog: DataFrame) -> DataFrame:
     """Per creation day: live orders, cancelled, ever refunded and still unpaid."""
-    changes = changes_once(order_binlog.select("order_id", "seq", "op", "order_status", "create_ts"))
+    changes = order_binlog.select("order_id", "seq", "op", "order_status", "create_ts")
     per_order = changes.groupBy("order_id").agg(
         F.max_by(F.struct("op", "order_status", "create_ts"), "seq").alias("cur"),
         F.max(F.col("order_status").isin("refunding", "refunded").cast("int")).alias("refunded"))

@@ -3,8 +3,11 @@ validation, lossless format round trips and snapshot merges of the order change
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField
 
 from tidewater.functions.columns import money
 from tidewater.operators.changes import current_state, merge_snapshot
@@ -87,7 +90,7 @@ def orphan_references(order_detail: DataFrame, order_binlog: DataFrame, payment_
     """Broken references between lines, orders, payments and products, one row per check and id."""
     lines = lines_once(order_detail).select("detail_id", "order_id", "sku_id")
     order_ids = order_binlog.select("order_id").distinct()
-    live = current_state(changes_once(order_binlog.select("order_id", "seq", "op")), ["order_id"], "seq")
+    live = current_state(order_binlog.select("order_id", "seq", "op"), ["order_id"], "seq")
     pays = payments_once(payment_log, "order_id").select("pay_id", "order_id")
     checks = [
         lines.join(order_ids, "order_id", "left_anti").select(
@@ -266,3 +269,21 @@ SELECT order_id, seq, op, order_status, total_amount, op_ts, op = 'D' AS is_dele
 FROM (SELECT DISTINCT ON (seq) * FROM order_binlog)
 QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY seq DESC) = 1
 """
+
+
+def profile_columns(table: DataFrame, name: str) -> DataFrame:
+    """One row per column: rows, NULLs, blank strings and about how many distinct values, in one pass.
+
+    The distinct count has a standard error of 1 %."""
+    def figures(column: StructField) -> Column:
+        value = F.col(column.name)
+        blanks = F.count_if(value.rlike(r"(?U)^\s*$")) if column.dataType == StringType() else F.lit(0).cast("long")
+        return F.struct(F.lit(name).alias("table_name"), F.lit(column.name).alias("column_name"), F.count("*").alias("rows"),
+                        F.count_if(value.isNull()).alias("nulls"), blanks.alias("blanks"),
+                        F.approx_count_distinct(value, 0.01).alias("distinct_values"))
+    return table.agg(F.array(*map(figures, table.schema)).alias("columns")).select(F.inline("columns"))
+
+
+def raw_table_profile(spark: SparkSession, base: str) -> DataFrame:
+    shop = ShopTables(spark, base)
+    return reduce(DataFrame.unionByName, [profile_columns(getattr(shop, name), name) for name in SCHEMAS])

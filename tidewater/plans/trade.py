@@ -7,8 +7,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.functions.columns import MICROS_PER_DAY, money_sum, utc_day, utc_hour, with_payload
+from tidewater.functions.columns import MICROS_PER_DAY, money, money_sum, utc_day, utc_hour, with_payload
 from tidewater.operators.changes import current_state
+from tidewater.operators.dedup import first_per_key
 from tidewater.operators.joins import set_membership, within_semi_join
 from tidewater.operators.ranking import global_position, nearest_rank_percentiles, score_by_position
 from tidewater.operators.timeline import as_of_join
@@ -313,7 +314,7 @@ FROM a LEFT JOIN c ON a.sku_id = c.sku_id AND a.user_id = c.user_id GROUP BY 1
 
 def profile_wide(user_binlog: DataFrame, order_binlog: DataFrame, app_log: DataFrame) -> DataFrame:
     """One row per current user: attributes, order history and last activity."""
-    users = current_state(changes_once(user_binlog), ["user_id"], "seq").select(
+    users = current_state(user_binlog, ["user_id"], "seq").select(
         "user_id", "user_level", "province_id", "gender",
         F.lower(F.trim(F.col("email"))).alias("email_norm"), F.col("create_ts").alias("register_ts"))
     orders = (_orders(order_binlog, "user_id", "create_ts", "total_amount").where(F.col("user_id").isNotNull())
@@ -429,42 +430,30 @@ UNION ALL SELECT user_id, day, 'buy_only' FROM (SELECT * FROM b EXCEPT SELECT *
 """
 
 
-def co_purchase_pairs(order_detail: DataFrame, min_together: int = 2, max_basket: int = 1000) -> DataFrame:
+#: Products of a basket that one task pairs with the rest of it.
+BASKET_SLICE = 200
+
+
+def co_purchase_pairs(order_detail: DataFrame, min_together: int = 2, basket_slice: int = BASKET_SLICE) -> DataFrame:
     """Pairs of products bought together in at least ``min_together`` orders, with support
     and confidence in both directions.
 
     A product in fewer than ``min_together`` orders cannot be in a reported pair, so such
-    products are dropped first (the a-priori rule). Baskets of at most ``max_basket``
-    products are paired directly, which bounds the pairs any one order emits. Oversize
-    baskets are never paired internally: they only add support to candidate pairs, which
-    are the pairs seen in small baskets plus the pairs of products shared by two oversize
-    baskets (those pairs are reported anyway). Their support is counted by joining each
-    candidate with the oversize baskets holding its first product and then its second.
+    products are dropped first (the a-priori rule). A basket's products are dealt by their hash
+    into slices of about ``basket_slice``, and each slice meets the whole basket in a task of its own,
+    so a large basket is spread over many tasks; pairs are counted before they are shuffled.
     """
     baskets = lines_once(order_detail).select("order_id", "sku_id").distinct()
     per_sku = baskets.groupBy("sku_id").agg(F.count(F.lit(1)).alias("orders"))
     frequent = per_sku.where(F.col("orders") >= min_together)
     kept = baskets.join(frequent.select("sku_id"), "sku_id", "left_semi")
-    sizes = kept.groupBy("order_id").agg(F.count(F.lit(1)).alias("_size"))
-    kept = kept.join(sizes, "order_id")
-    small = kept.where(F.col("_size") <= max_basket).select("order_id", "sku_id")
-    big = kept.where(F.col("_size") > max_basket).select(F.col("order_id").alias("h"), "sku_id")
-
-    small_pairs = (small.select("order_id", F.col("sku_id").alias("sku_a"))
-                   .join(small.select("order_id", F.col("sku_id").alias("sku_b")), "order_id")
-                   .where(F.col("sku_a") < F.col("sku_b"))
-                   .groupBy("sku_a", "sku_b").agg(F.count(F.lit(1)).alias("_small")))
-    shared = (big.select(F.col("h").alias("h1"), "sku_id").join(big.select(F.col("h").alias("h2"), "sku_id"), "sku_id")
-              .where(F.col("h1") < F.col("h2")))
-    big_only = (shared.select("h1", "h2", F.col("sku_id").alias("sku_a"))
-                .join(shared.select("h1", "h2", F.col("sku_id").alias("sku_b")), ["h1", "h2"])
-                .where(F.col("sku_a") < F.col("sku_b")).select("sku_a", "sku_b"))
-    candidates = small_pairs.select("sku_a", "sku_b").unionByName(big_only).distinct()
-    big_support = (candidates.join(big.select(F.col("sku_id").alias("sku_a"), "h"), "sku_a")
-                   .join(big.select(F.col("sku_id").alias("sku_b"), "h"), ["sku_b", "h"])
-                   .groupBy("sku_a", "sku_b").agg(F.count(F.lit(1)).alias("_big")))
-    pairs = (candidates.join(small_pairs, ["sku_a", "sku_b"], "left").join(big_support, ["sku_a", "sku_b"], "left")
-             .select("sku_a", "sku_b", (F.coalesce("_small", F.lit(0)) + F.coalesce("_big", F.lit(0))).alias("together"))
+    slices = kept.groupBy("order_id").agg(F.ceil(F.count(F.lit(1)) / basket_slice).alias("slices"))
+    kept = kept.join(slices, "order_id")
+    sliced = kept.select("order_id", F.col("sku_id").alias("sku_a"), F.pmod(F.xxhash64("sku_id"), "slices").alias("slice"))
+    whole = kept.select("order_id", F.col("sku_id").alias("sku_b"),
+                        F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)).alias("slice"))
+    pairs = (sliced.join(whole, ["order_id", "slice"]).where(F.col("sku_a") < F.col("sku_b"))
+             .groupBy("sku_a", "sku_b").agg(F.count(F.lit(1)).alias("together"))
              .where(F.col("together") >= min_together))
     fa = frequent.select(F.col("sku_id").alias("sku_a"), F.col("orders").alias("orders_a"))
     fb = frequent.select(F.col("sku_id").alias("sku_b"), F.col("orders").alias("orders_b"))
@@ -493,7 +482,7 @@ def fulfillment_stats(order_binlog: DataFrame) -> DataFrame:
     """Per order creation day: orders, how many were ever shipped and finished, and the hours
     from creation to the first shipped change (mean and exact median) and from the first
     shipped to the first finished change (mean)."""
-    changes = changes_once(order_binlog.select("order_id", "seq", "order_status", "op_ts"))
+    changes = order_binlog.select("order_id", "order_status", "op_ts")
     created = first_images(order_binlog, "create_ts").select("order_id", "create_ts")
     reached = changes.groupBy("order_id").agg(
         F.min(F.when(F.col("order_status") == "shipped", F.col("op_ts"))).alias("shipped_ts"),
@@ -537,7 +526,7 @@ FROM p LEFT JOIN md USING (day) GROUP BY p.day
 def refund_rate_by_category(order_detail: DataFrame, order_binlog: DataFrame, sku_dim: DataFrame) -> DataFrame:
     """Per top-level category: orders containing it, those ever refunding or refunded, and the
     refund rate. Lines whose product is missing from the dimension are left out."""
-    refunded = (changes_once(order_binlog.select("order_id", "seq", "order_status"))
+    refunded = (order_binlog.select("order_id", "order_status")
                 .groupBy("order_id").agg(F.max(F.col("order_status").isin("refunding", "refunded").cast("int"))
                                          .alias("_refunded")))
     cats = (lines_once(order_detail).select("order_id", "sku_id").join(sku_dim.select("sku_id", "category1"), "sku_id")
@@ -560,3 +549,48 @@ c AS (SELECT DISTINCT s.category1, l.order_id FROM (SELECT DISTINCT ON (detail_i
 SELECT category1, COUNT(*) AS orders, COUNT(rf.order_id) AS refunded, COUNT(rf.order_id) / COUNT(*) AS refund_rate
 FROM c LEFT JOIN rf USING (order_id) GROUP BY 1
 """
+
+
+def promotion_figures(order_detail: DataFrame, order_binlog: DataFrame) -> DataFrame:
+    """Per promotion: orders, quantity, amount, reductions, buyers, first-time buyers and refunded orders.
+
+    A first-time buyer's very first order, promoted or not, has a line of the promotion. Lines whose
+    order is missing from the change log count in orders, quantity and amounts.
+    """
+    lines = lines_once(order_detail).where("source_type = 'promotion'").groupBy("source_id", "order_id").agg(
+        F.sum("sku_num").alias("quantity"), money_sum("split_total_amount").alias("amount"),
+        F.sum(F.coalesce(money("split_activity_amount"), F.lit(0)) + F.coalesce(money("split_coupon_amount"), F.lit(0))).alias("reductions"))
+    created = _orders(order_binlog, "user_id", "create_ts")
+    first = first_per_key(created.where("user_id is not null"), ["user_id"], [F.col("create_ts"), F.col("order_id")]).select(
+        "order_id", F.lit(True).alias("is_first"))
+    refunded = order_binlog.where(F.col("order_status").isin("refunding", "refunded")).select(
+        "order_id", F.lit(True).alias("is_refunded")).distinct()
+    orders = lines.join(created.select("order_id", "user_id"), "order_id", "left").join(first, "order_id", "left").join(
+        refunded, "order_id", "left")
+    return orders.groupBy(F.col("source_id").alias("promotion_id")).agg(
+        F.count("order_id").alias("orders"), F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("quantity"),
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("decimal(18,2)").alias(c) for c in ("amount", "reductions")],
+        F.count_distinct("user_id").alias("buyers"), F.count_if("is_first").alias("new_buyers"),
+        F.count_if("is_refunded").alias("refunded_orders"))
+
+
+def promotion_results(spark: SparkSession, base: str) -> DataFrame:
+    t = ShopTables(spark, base)
+    return promotion_figures(t.order_detail, t.order_binlog)
+
+
+PROMOTION_RESULTS_SQL = """
+WITH l AS (SELECT DISTINCT ON (detail_id) * FROM order_detail),
+o AS (SELECT order_id, user_id, create_ts FROM order_binlog QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY seq) = 1),
+f AS (SELECT order_id FROM o WHERE user_id IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY create_ts, order_id) = 1),
+r AS (SELECT DISTINCT order_id FROM order_binlog WHERE order_status IN ('refunding', 'refunded'))
+SELECT source_id AS promotion_id, COUNT(DISTINCT l.order_id) AS orders, CAST(COALESCE(SUM(sku_num), 0) AS BIGINT) AS quantity,
+       CAST(SUM(COALESCE(CAST(split_total_amount AS DECIMAL(18,2)), 0)) AS DECIMAL(18,2)) AS amount,
+       CAST(SUM(COALESCE(CAST(split_activity_amount AS DECIMAL(18,2)), 0)
+                + COALESCE(CAST(split_coupon_amount AS DECIMAL(18,2)), 0)) AS DECIMAL(18,2)) AS reductions,
+       COUNT(DISTINCT o.user_id) AS buyers, COUNT(DISTINCT CASE WHEN f.order_id IS NOT NULL THEN o.user_id END) AS new_buyers,
+       COUNT(DISTINCT r.order_id) AS refunded_orders
+FROM l LEFT JOIN o USING (order_id) LEFT JOIN f USING (order_id) LEFT JOIN r USING (order_id)
+WHERE source_type = 'promotion' GROUP BY 1
+"""
