@@ -82,8 +82,10 @@ class RunLengthIndex:
         differ = self.text[a[:, None] + ahead] != self.text[b[:, None] + ahead]
         return np.minimum(np.where(differ.any(axis=1), differ.argmax(axis=1), self.window), most)
 
-    def window_owners(self, strings: list[bytes]) -> list[np.ndarray]:
-        """Per string, for each of its windows, the smallest owner of an equal one in the index.
+    def window_owners(self, strings: list[bytes]) -> np.ndarray:
+        """A row per string with, for each of its windows, the smallest owner of an equal one in the index.
+
+        Windows that the index lacks, and places past a string's last window, hold the largest integer.
 
         All strings stream through the index together, from their last byte to their first.
         Where the followed text has another byte, the nearest rows before and after with the
@@ -120,7 +122,6 @@ class RunLengthIndex:
             if at < found.shape[1]:
                 full = np.flatnonzero(length[:k] >= self.window)
                 found[full, at] = self.row_owners[row[full]]
-        owners: list[np.ndarray] = [found[0]] * len(strings)
-        for i, j in enumerate(order.tolist()):
-            owners[j] = found[i, :max(0, lengths[j] - self.window + 1)]
+        owners = np.empty_like(found)
+        owners[order] = found
         return owners

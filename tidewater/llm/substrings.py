@@ -26,7 +26,7 @@ from tidewater.llm.run_index import RunLengthIndex
 WINDOW_BYTES = 50
 GRAM_BYTES = 20
 #: Bytes of distinct strings in one index.
-INDEX_BYTES = 1 << 20
+INDEX_BYTES = 1 << 18
 _LAST = np.iinfo(np.int64).max
 #: Answer for a string that an earlier document holds as a whole.
 _WHOLE = 0xFFFFFFFF
@@ -123,8 +123,8 @@ def answer_strings(asked: pa.Table, window: int) -> pa.Table:
 def window_masks(texts: list[bytes], first: dict[bytes, int], window: int) -> dict[bytes, int]:
     owners = np.fromiter(map(first.__getitem__, texts), np.int64, len(texts))
     found = RunLengthIndex(texts, owners, window).window_owners(texts)
-    bits = 1 << np.arange(32, dtype=np.int64)
-    return {text: int(bits[:len(own)][own < owner].sum()) for text, owner, own in zip(texts, owners.tolist(), found)}
+    earlier = (found < owners[:, None]) @ (1 << np.arange(found.shape[1], dtype=np.int64))
+    return dict(zip(texts, earlier.tolist()))
 
 
 def without_repeats(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
