@@ -277,10 +277,11 @@ def profile_columns(table: DataFrame, name: str) -> DataFrame:
     The distinct count has a standard error of 1 %."""
     def figures(column: StructField) -> Column:
         value = F.col(column.name)
+        hashed = F.when(value.isNotNull(), F.xxhash64(value))
         blanks = F.count_if(value.rlike(r"(?U)^\s*$")) if column.dataType == StringType() else F.lit(0).cast("long")
         return F.struct(F.lit(name).alias("table_name"), F.lit(column.name).alias("column_name"), F.count("*").alias("rows"),
                         F.count_if(value.isNull()).alias("nulls"), blanks.alias("blanks"),
-                        F.approx_count_distinct(value, 0.01).alias("distinct_values"))
+                        F.hll_sketch_estimate(F.hll_sketch_agg(hashed, 14)).alias("distinct_values"))
     return table.agg(F.array(*map(figures, table.schema)).alias("columns")).select(F.inline("columns"))
 
 
