@@ -11,11 +11,13 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from tidewater.llm import byte_bpe, chat, contamination, language, nearest, quality_rules, simhash, substrings, warc, word_paths
+from tidewater.llm import byte_bpe, chat, contamination, language, nearest, passages, quality_rules, simhash, substrings, warc, word_paths
 from tidewater.session import run_folder
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
@@ -85,6 +87,52 @@ def test_repeated_word_windows_go(docs):
     assert sorted((r.n_words, r.n_removed, r.kept) for r in found) == sorted(want)
 
 
+def test_ends_of_a_common_passage_spread_over_buckets():
+    """Every made-up document goes on differently after the same passage."""
+    draw, buckets, window = random.Random(4), 16, substrings.WINDOW_BYTES
+    passage = "".join(draw.choices("abcdefgh ", k=100))
+    noise = lambda: "".join(draw.choices("ijklmnop ", k=60))
+    blocks = [substrings.Block(pa.table({"doc_id": range(b, 12_000, 4), "text": [
+        f"{noise()}{passage}{noise()}".encode() for _ in range(3000)]}), window) for b in range(4)]
+
+    def answered(asked, answer):
+        rows = pa.concat_tables(asked)
+        return pa.concat_tables([answer(rows.filter(pc.equal(rows["bucket"], b))) for b in set(rows["bucket"].to_pylist())])
+
+    known = answered([passages.ask_anchors(block.runs, i, buckets) for i, block in enumerate(blocks)], passages.answer_anchors)
+    own = [known.filter(pc.equal(known["block"], i)) for i in range(4)]
+    asked = [block.ask(answers, i, buckets) for i, (block, answers) in enumerate(zip(blocks, own))]
+    sizes = Counter()
+    for bucket, data in zip(*(pa.concat_tables(asked)[c].to_pylist() for c in ("bucket", "data"))):
+        sizes[bucket] += len(data)
+    assert max(sizes.values()) < 2 * sum(sizes.values()) / buckets
+    second = answered(asked, lambda rows: substrings.answer_strings(rows, window))
+    places = [(b + 4 * n, b, 220 * n + j) for b in range(4) for n in range(3000) for j in range(220 - window + 1)]
+    first: dict[bytes, int] = {}
+    for i, b, at in sorted(places):
+        first.setdefault(blocks[b].data[at:at + window], i)
+    want = np.zeros((4, 3000 * 220), bool)
+    for i, b, at in places:
+        if first[blocks[b].data[at:at + window]] < i:
+            want[b, at:at + window] = True
+    for i, (block, answers) in enumerate(zip(blocks, own)):
+        assert (block.removed(pa.concat_tables([answers, second.filter(pc.equal(second["block"], i))]), buckets) == want[i]).all()
+
+
+def test_crowded_anchors_leave_results_alone(docs, monkeypatch):
+    """All anchors with two different runs in one block count as crowded."""
+    texts = pa.table({"doc_id": [r[0] for r in rows_of(docs)], "text": [r[1].encode() for r in rows_of(docs)]})
+    found = []
+    for crowd in (passages.CROWD_RUNS, 0):
+        monkeypatch.setattr(passages, "CROWD_RUNS", crowd)
+        for module, answer in ((substrings, lambda t: substrings.answer_strings(t, 50)), (word_paths, word_paths.answer_edges)):
+            block = module.Block(texts, 50 if module is substrings else 35)
+            known = passages.answer_anchors(passages.ask_anchors(block.runs, 0, 1))
+            both = pa.concat_tables([known, answer(block.ask(known, 0, 1))])
+            found.append(block.removed(both, 1).tolist() if module is substrings else block.cut(both, 1))
+    assert found[:2] == found[2:]
+
+
 def test_simhash_components_equal_all_pairs(docs):
     found = simhash.near_duplicates(docs.where("doc_id is not null")).collect()
     groups = {r.fingerprint: {r.fingerprint} for r in found}

@@ -8,6 +8,10 @@ one, so there are few anchors to send around.
 Blocks ask, buckets answer. A block sends each distinct thing once to the bucket that its anchor
 belongs to, and gets back an answer in the order it asked. However many documents hold a
 passage, a bucket hears of it once per block, and the documents take no part in that exchange.
+
+At both ends of a common passage every document goes on differently around the same anchor. Such
+crowded anchors are split up: each of their windows gets an anchor of its own, the hash of the
+whole window, so equal windows still meet but the crowd spreads over all buckets.
 """
 
 from __future__ import annotations
@@ -22,6 +26,8 @@ from pyspark.sql import functions as F
 BLOCK_BYTES = 2 << 20
 #: Blocks per bucket.
 BLOCKS_PER_BUCKET = 6
+#: An anchor with more different runs than this, not counting one per block, is crowded.
+CROWD_RUNS = 4096
 MESSAGE = "bucket int, block int, step int, data binary"
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
@@ -56,10 +62,21 @@ def gram_hashes(values: np.ndarray, size: int) -> np.ndarray:
 
 @dataclass
 class Runs:
-    """Stretches of windows with one anchor: first and last window start, and the anchor's hash."""
+    """Stretches of windows with one anchor: first and last window start, and the anchor's hash.
+
+    ``grams`` has the hash of the gram at every place, and ``steps`` where grams that cover a window start in it.
+    """
     first: np.ndarray
     last: np.ndarray
     anchor: np.ndarray
+    grams: np.ndarray
+    steps: list[int]
+
+    def window_hashes(self, starts: np.ndarray) -> np.ndarray:
+        hashes = np.zeros(len(starts), np.uint64)
+        for step in self.steps:
+            hashes = (hashes ^ hashes >> np.uint64(32)) * np.uint64(_MULTIPLIER) + self.grams[starts + step]
+        return (hashes ^ hashes >> np.uint64(32)) * np.uint64(_MULTIPLIER)
 
 
 def anchored_runs(values: np.ndarray, bounds: np.ndarray, window: int, gram: int) -> Runs:
@@ -80,7 +97,8 @@ def anchored_runs(values: np.ndarray, bounds: np.ndarray, window: int, gram: int
     new = np.flatnonzero(np.diff(places, prepend=-1))
     # Smallest hashes crowd at the low end; one more product spreads them over all buckets.
     anchors = hashes[places[new]] * np.uint64(_MULTIPLIER)
-    return Runs(starts[new], starts[np.append(new[1:], len(starts))[:len(new)] - 1], anchors)
+    return Runs(starts[new], starts[np.append(new[1:], len(starts))[:len(new)] - 1], anchors, hashes,
+                [*range(0, window - gram, gram), window - gram])
 
 
 def buckets_of(anchors: np.ndarray, buckets: int) -> np.ndarray:
@@ -95,35 +113,59 @@ def messages(block: int, step: int, places: list[int], data: list[bytes]) -> pa.
 
 
 def ask_anchors(runs: Runs, block: int, buckets: int) -> pa.Table:
-    """The block's distinct anchors by bucket, 32 bits each beside what the bucket implies."""
-    anchors = np.unique(runs.anchor)
+    """The block's distinct anchors by bucket, 32 bits each beside what the bucket implies.
+
+    Then a byte for each: the bit length of how many different runs it has beyond the first.
+    """
+    anchors, place, count = np.unique(runs.anchor, return_inverse=True, return_counts=True)
+    several = np.flatnonzero(count[place] > 1)
+    ends = runs.window_hashes(runs.first[several]) * np.uint64(3) + runs.window_hashes(runs.last[several])
+    different = several[np.unique(ends, return_index=True)[1]]
+    more = np.maximum(np.bincount(place[different], minlength=len(anchors)) - 1, 0)
+    lengths = np.frexp(more)[1].astype(np.uint8)
     cuts = np.searchsorted(buckets_of(anchors, buckets), np.arange(buckets + 1))
     filled = np.flatnonzero(np.diff(cuts))
-    return messages(block, 0, filled.tolist(), [anchors[cuts[b]:cuts[b + 1]].astype("<u4").tobytes() for b in filled])
+    return messages(block, 0, filled.tolist(), [anchors[cuts[b]:cuts[b + 1]].astype("<u4").tobytes() +
+                                                lengths[cuts[b]:cuts[b + 1]].tobytes() for b in filled])
 
 
 def answer_anchors(asked: pa.Table) -> pa.Table:
-    """Per asked anchor one bit: whether another block asked for it as well."""
-    lists = [np.frombuffer(data.as_buffer(), "<u4") for data in asked["data"]]
+    """Per asked anchor one bit, whether another block asked for it as well, and then one, whether it is crowded."""
+    buffers = [data.as_buffer() for data in asked["data"]]
+    lists = [np.frombuffer(buffer, "<u4", buffer.size // 5) for buffer in buffers]
     ordered = np.sort(np.concatenate(lists))
     alone = np.append(ordered[1:] != ordered[:-1], True)
-    answers = []
-    for anchors in lists:
-        first = np.searchsorted(ordered, anchors)
-        answers.append(np.packbits(~alone[first]).tobytes())
+    places = [np.searchsorted(ordered, anchors) for anchors in lists]
+    runs = np.zeros(len(ordered), np.int64)
+    for first, buffer in zip(places, buffers):
+        lengths = np.frombuffer(buffer, np.uint8, len(first), 4 * len(first))
+        several = np.flatnonzero(lengths)
+        np.add.at(runs, first[several], np.int64(1) << lengths[several].astype(np.int64) - 1)
+    answers = [np.packbits(~alone[first]).tobytes() + np.packbits(runs[first] > CROWD_RUNS).tobytes() for first in places]
     return asked.set_column(asked.column_names.index("data"), "data", pa.array(answers, pa.binary()))
 
 
-def repeated_runs(runs: Runs, answers: pa.Table, buckets: int) -> np.ndarray:
-    """The places in ``runs`` whose anchor occurs elsewhere, in this block or another one."""
+def repeated_runs(runs: Runs, answers: pa.Table, buckets: int) -> Runs:
+    """The runs whose anchor occurs elsewhere, in this block or another one; those of crowded anchors window by window."""
     anchors, place, count = np.unique(runs.anchor, return_inverse=True, return_counts=True)
     cuts = np.searchsorted(buckets_of(anchors, buckets), np.arange(buckets + 1))
-    repeated = count > 1
+    repeated, crowded = count > 1, np.zeros(len(anchors), bool)
     for bucket, step, data in zip(*(answers[c].to_pylist() for c in ("bucket", "step", "data"))):
         if step == 0:
             a, b = cuts[bucket], cuts[bucket + 1]
-            repeated[a:b] |= np.unpackbits(np.frombuffer(data, np.uint8), count=b - a).astype(bool)
-    return np.flatnonzero(repeated[place])
+            elsewhere, crowd = np.unpackbits(np.frombuffer(data, np.uint8)).astype(bool).reshape(2, -1)[:, :b - a]
+            repeated[a:b] |= elsewhere
+            crowded[a:b] = crowd
+    whole, split = np.flatnonzero((repeated & ~crowded)[place]), np.flatnonzero(crowded[place])
+    windows = run_windows(runs.first[split], runs.last[split])
+    return Runs(np.append(runs.first[whole], windows), np.append(runs.last[whole], windows),
+                np.append(runs.anchor[whole], runs.window_hashes(windows)), runs.grams, runs.steps)
+
+
+def run_windows(first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """The starts of all windows of the runs, one run after the other."""
+    sizes = last - first + 1
+    return np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
 def covered(marked: np.ndarray, window: int) -> np.ndarray:

@@ -42,23 +42,22 @@ class Block:
         self.bounds = np.cumsum([0, *map(len, texts)])
         self.values = np.frombuffer(self.data, np.uint8)
         self.runs = passages.anchored_runs(self.values.astype(np.uint64) + np.uint64(1), self.bounds, window, GRAM_BYTES)
-        ids = docs["doc_id"].cast(pa.int64()).fill_null(_LAST).to_numpy()
-        self.owners = ids[np.searchsorted(self.bounds, self.runs.first, side="right") - 1]
+        self.ids = docs["doc_id"].cast(pa.int64()).fill_null(_LAST).to_numpy()
 
     def strings(self, answers: pa.Table, buckets: int):
-        """The repeated runs, each run's string, and the distinct strings in order with their smallest doc_id."""
-        repeated = passages.repeated_runs(self.runs, answers, buckets)
+        """The repeated runs, each run's doc_id and string, and the distinct strings in order with their smallest doc_id."""
+        runs = passages.repeated_runs(self.runs, answers, buckets)
+        owners = self.ids[np.searchsorted(self.bounds, runs.first, side="right") - 1]
         keys = [(anchor, self.data[a:b]) for anchor, a, b in zip(
-            self.runs.anchor[repeated].tolist(), self.runs.first[repeated].tolist(),
-            (self.runs.last[repeated] + self.window).tolist())]
+            runs.anchor.tolist(), runs.first.tolist(), (runs.last + self.window).tolist())]
         smallest: dict[tuple[int, bytes], int] = {}
-        for key, owner in zip(keys, self.owners[repeated].tolist()):
+        for key, owner in zip(keys, owners.tolist()):
             if owner < smallest.get(key, _LAST + 1):
                 smallest[key] = owner
-        return repeated, keys, dict(sorted(smallest.items()))
+        return runs, owners, keys, dict(sorted(smallest.items()))
 
     def ask(self, answers: pa.Table, block: int, buckets: int) -> pa.Table:
-        _, _, smallest = self.strings(answers, buckets)
+        *_, smallest = self.strings(answers, buckets)
         anchors = np.fromiter((anchor for anchor, _ in smallest), np.uint64, len(smallest))
         cuts = np.searchsorted(passages.buckets_of(anchors, buckets), np.arange(buckets + 1))
         filled = np.flatnonzero(np.diff(cuts))
@@ -72,17 +71,16 @@ class Block:
 
     def removed(self, answers: pa.Table, buckets: int) -> np.ndarray:
         """Which bytes of the block go."""
-        repeated, keys, smallest = self.strings(answers, buckets)
+        runs, owners, keys, smallest = self.strings(answers, buckets)
         second = answers.filter(pc.equal(answers["step"], 1)).sort_by("bucket")
         masks = dict(zip(smallest, np.frombuffer(b"".join(second["data"].to_pylist()), "<u4").tolist()))
         owned = np.fromiter(map(smallest.__getitem__, keys), np.int64, len(keys))
         mask = np.fromiter(map(masks.__getitem__, keys), np.uint64, len(keys))
-        mask[self.owners[repeated] > owned] = _WHOLE
+        mask[owners > owned] = _WHOLE
         marked = np.zeros(len(self.values), bool)
-        first, last = self.runs.first[repeated], self.runs.last[repeated]
         for i in range(self.window - GRAM_BYTES + 1):
-            hit = (mask >> np.uint64(i) & np.uint64(1)).astype(bool) & (first + i <= last)
-            marked[first[hit] + i] = True
+            hit = (mask >> np.uint64(i) & np.uint64(1)).astype(bool) & (runs.first + i <= runs.last)
+            marked[runs.first[hit] + i] = True
         return passages.covered(marked, self.window)
 
 

@@ -66,9 +66,8 @@ class Block:
 
     def edges(self, answers: pa.Table, buckets: int):
         """Starts of the windows with repeated anchors, their distinct edges by bucket, each window's place there."""
-        repeated = passages.repeated_runs(self.runs, answers, buckets)
-        first, sizes = self.runs.first[repeated], (self.runs.last - self.runs.first)[repeated] + 1
-        starts = np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        runs = passages.repeated_runs(self.runs, answers, buckets)
+        starts = passages.run_windows(runs.first, runs.last)
         edges = np.zeros(len(starts), _EDGE)
         edges["edge"] = passages.gram_hashes(self.values, self.window)[starts]
         # A document's end is a way of its own, told from words by the lowest bit.
@@ -79,7 +78,7 @@ class Block:
         edges["after"] = around[starts + self.window + 1] * inner[starts + self.window]
         distinct, place = summarised(edges)
         home = np.zeros(len(distinct), np.int64)
-        home[place] = np.repeat(passages.buckets_of(self.runs.anchor[repeated], buckets), sizes)
+        home[place] = np.repeat(passages.buckets_of(runs.anchor, buckets), runs.last - runs.first + 1)
         order = np.argsort(home, kind="stable")
         ranks = np.empty_like(order)
         ranks[order] = np.arange(len(order))
