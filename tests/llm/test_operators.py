@@ -242,3 +242,22 @@ def test_neighbours_with_copies_and_odd_vectors(spark):
         scores[q] = -2
         hits += len({r.vec_id for r in found if r.query_id == q} & set(np.lexsort((np.arange(600), -scores))[:5].tolist()))
     assert len(found) == 60 and hits >= 54
+
+
+def test_tight_clusters_fill_windows_of_usual_size(spark):
+    """A third of the vectors lie so close together that they share their places on all curves."""
+    draw = np.random.default_rng(6)
+    vectors = draw.normal(size=(3000, 16))
+    vectors[::3] = vectors[0] + draw.normal(size=(1000, 16)) * 1e-6
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>").cache()
+    placed = nearest.with_keys(table.select(F.col("vec_id").alias("first_id"), "embedding", F.lit(True).alias("asked")), 8)
+    sizes = nearest.in_windows(placed, 8, 32).groupBy("curve", "window").count()
+    assert sizes.agg(F.max("count")).first()[0] < 2 * 3000 / 32
+    found = nearest.nearest(table, F.col("vec_id") % 50 == 0).collect()
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    hits = 0
+    for q in range(0, 3000, 50):
+        far = np.linalg.norm(units - units[q], axis=1)
+        far[q] = 9
+        hits += len({r.vec_id for r in found if r.query_id == q} & set(np.argsort(far)[:5].tolist()))
+    assert len(found) == 300 and hits >= 270

@@ -4,7 +4,8 @@ Every vector gets a place on several curves. Each curve runs through its own ran
 of the unit vectors to a few dimensions, moved by its own shift, so vectors separated by a cell
 border of one curve are close on another. A curve is cut into windows of about equal size; a
 query is compared with the windows around its own, and the candidates of all curves are merged
-and ranked by exact cosine.
+and ranked by exact cosine. Vectors of a tight cluster share their places; a hash, another one on
+every curve, orders them there, so a cluster of any size fills windows of the usual size.
 
 ``reach`` is the share of every curve that a query looks at, the same at every table size.
 Clustered vectors need little; vectors without any structure need a large share of every curve
@@ -32,6 +33,8 @@ CURVES = 8
 REACH = 0.3
 DIMENSIONS = 6
 CELL_BITS = 8
+#: Bits below a place on the curve that order the vectors at that place.
+TIE_BITS = 15
 #: Vectors in a window, and queries compared with it at once.
 WINDOW_ROWS = 4096
 
@@ -85,6 +88,24 @@ def curve_places(vector: Column, curves: int) -> Column:
     return places(vector)
 
 
+def with_keys(distinct: DataFrame, curves: int) -> DataFrame:
+    """The distinct vectors with ``keys``: per curve the place on it, then a hash of vector and curve."""
+    def ordered(place: Column, curve: Column) -> Column:
+        return F.shiftleft(place, TIE_BITS) + F.pmod(F.xxhash64("embedding", curve), F.lit(1 << TIE_BITS))
+
+    return distinct.withColumn("keys", curve_places(F.col("embedding"), curves)).withColumn("keys", F.transform("keys", ordered))
+
+
+def in_windows(placed: DataFrame, curves: int, windows: int) -> DataFrame:
+    """Every vector once per curve, with the number of its window there."""
+    cuts = placed.agg(*[F.percentile_approx(F.element_at("keys", c + 1), [w / windows for w in range(1, windows)], 10 * windows)
+                        for c in range(curves)]).first()
+    own_windows = F.array(*[F.struct(F.lit(c).alias("curve"), _window(F.element_at("keys", c + 1), cuts[c] or []).alias("window"))
+                            for c in range(curves)])
+    return placed.select("first_id", "embedding", "asked", F.explode(own_windows).alias("at")).select(
+        "first_id", "embedding", "asked", "at.curve", "at.window")
+
+
 def usable(vectors: DataFrame) -> DataFrame:
     """Vectors with a cosine: finite, not zero and of the most common length."""
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < math.inf))
@@ -112,17 +133,12 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS, curves: i
     checkpoint_root(vectors.sparkSession)
     rows = usable(vectors).withColumn("asked", is_query)
     distinct = rows.groupBy("embedding").agg(F.min("vec_id").alias("first_id"), F.max("asked").alias("asked"))
-    placed = distinct.withColumn("keys", curve_places(F.col("embedding"), curves)).checkpoint()
+    placed = with_keys(distinct, curves).checkpoint()
     n, asked = placed.agg(F.count("*"), F.count_if("asked")).first()
     windows = max(32, math.ceil(n / WINDOW_ROWS))
     groups = math.ceil(asked * reach / WINDOW_ROWS) or 1
 
-    cuts = placed.agg(*[F.percentile_approx(F.element_at("keys", c + 1), [w / windows for w in range(1, windows)], 10 * windows)
-                        for c in range(curves)]).first()
-    own_windows = F.array(*[F.struct(F.lit(c).alias("curve"), _window(F.element_at("keys", c + 1), cuts[c] or []).alias("window"))
-                            for c in range(curves)])
-    located = placed.select("first_id", "embedding", "asked", F.explode(own_windows).alias("at")).select(
-        "first_id", "embedding", "asked", "at.curve", "at.window")
+    located = in_windows(placed, curves, windows)
     side = min(windows // 2, math.ceil(reach * windows / 2))
     around = F.array_distinct(F.transform(F.sequence(F.lit(-side), F.lit(side)), lambda i: F.pmod(F.col("window") + i, F.lit(windows))))
     queries = located.where("asked").select(
