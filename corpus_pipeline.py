@@ -23,9 +23,14 @@ def _with_text(docs: DataFrame, text: Column, columns: list[str]) -> DataFrame:
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, base_path: str) -> DataFrame:
-    """Drop documents without any language: null, empty, or without a letter."""
+    """Drop documents without any language: null, empty, or without a letter.
+
+    If no document is labelled, there are no languages to tell apart, and every text with a letter stays.
+    """
     pieces = language.read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], language.VOCABULARY_FILE))
     model = language.learn_languages(docs, pieces)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = docs.withColumn("_language", language.identify(F.col("text"), model))
     return found.where(F.col("_language.lang") != language.UNKNOWN).select(*docs.columns)
 

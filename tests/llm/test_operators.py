@@ -17,6 +17,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tidewater.llm import byte_bpe, chat, contamination, language, nearest, passages, quality_rules, simhash, substrings, warc, word_paths
 from tidewater.session import run_folder
 
@@ -261,3 +262,10 @@ def test_tight_clusters_fill_windows_of_usual_size(spark):
         far[q] = 9
         hits += len({r.vec_id for r in found if r.query_id == q} & set(np.argsort(far)[:5].tolist()))
     assert len(found) == 300 and hits >= 270
+
+
+def test_unlabelled_documents_stay(spark, docs):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.known_languages(spark, unlabelled, "")
+    assert kept.columns == unlabelled.columns
+    assert sorted(r.text for r in kept.collect()) == sorted(t for _, t in rows_of(docs) if any(map(str.isalpha, t)))
