@@ -1,7 +1,7 @@
 """From crawled documents to training tokens.
 
 ``STAGES`` lists the stages in order. Each takes (spark, docs, base_path) and returns the documents
-that go on, in the columns of ``documents``; the last returns the tokens' counts and digests.
+that go on, in the columns of ``documents``; the last returns the packed token ids with counts and digests.
 Every stage works on all that the one before kept, written as Parquet in between, so a lost
 executor costs no more than the stage at hand.
 """
@@ -59,9 +59,12 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, base_path: str) ->
 
 
 def tokens(spark: SparkSession, docs: DataFrame, base_path: str) -> DataFrame:
-    """Encode the remaining texts and check that they decode."""
+    """Encode the remaining texts. Ids that don't decode to their text end the run with an error."""
     ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANK_FILE))
-    return byte_bpe.token_round_trip(docs, ranks)
+    found = byte_bpe.token_round_trip(docs, ranks)
+    same = F.col("decoded_sha256") == F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
+    wrong = F.raise_error(F.concat(F.lit("token ids don't decode to the text of document "), F.coalesce(F.col("doc_id").cast("string"), F.lit("null"))))
+    return found.withColumn("decoded_sha256", F.when(same, F.col("decoded_sha256")).otherwise(wrong)).drop("text")
 
 
 STAGES = [

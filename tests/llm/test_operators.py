@@ -269,3 +269,14 @@ def test_unlabelled_documents_stay(spark, docs):
     kept = corpus_pipeline.known_languages(spark, unlabelled, "")
     assert kept.columns == unlabelled.columns
     assert sorted(r.text for r in kept.collect()) == sorted(t for _, t in rows_of(docs) if any(map(str.isalpha, t)))
+
+
+def test_training_tokens_are_kept_and_checked(spark, docs, monkeypatch):
+    ranks = byte_bpe.read_ranks(os.path.join(TOKENIZERS, byte_bpe.RANK_FILE))
+    found = corpus_pipeline.tokens(spark, docs, "")
+    texts = found.select("n_tokens", "ids", byte_bpe.decode(F.col("ids"), ranks).alias("decoded")).collect()
+    assert sorted(bytes(r.decoded).decode() for r in texts) == sorted(t for _, t in rows_of(docs))
+    assert all(len(r.ids) == 4 * r.n_tokens for r in texts)
+    monkeypatch.setattr(byte_bpe, "decode", lambda ids, ranks: F.lit(b"another text"))
+    with pytest.raises(Exception, match="don't decode to the text"):
+        corpus_pipeline.tokens(spark, docs, "").collect()

@@ -95,10 +95,10 @@ def decode(ids: Column, ranks: bytes, pattern: str = SPLIT_PATTERN) -> Column:
 
 
 def token_round_trip(docs: DataFrame, ranks: bytes) -> DataFrame:
-    """Per document its number of tokens and digests of the ids and of the decoded bytes."""
-    packed = docs.select("doc_id", encode(F.col("text"), ranks).alias("ids"))
-    return packed.select("doc_id", "ids", decode(F.col("ids"), ranks).alias("decoded")).select(
-        "doc_id",
+    """Per document its text, packed ids, number of tokens and digests of the ids and of the decoded bytes."""
+    packed = docs.select("doc_id", "text", encode(F.col("text"), ranks).alias("ids"))
+    return packed.select("doc_id", "text", "ids", decode(F.col("ids"), ranks).alias("decoded")).select(
+        "doc_id", "text", "ids",
         F.expr("cast(octet_length(ids) div 4 as bigint)").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
@@ -108,4 +108,4 @@ def document_tokens(spark: SparkSession, base_path: str, tokenizer_dir: str | No
     """Encode every document, decode the ids again and report counts and digests."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     docs = spark.read.parquet(f"{base_path}/documents.parquet")
-    return token_round_trip(docs, read_ranks(os.path.join(folder, RANK_FILE)))
+    return token_round_trip(docs, read_ranks(os.path.join(folder, RANK_FILE))).drop("text", "ids")
