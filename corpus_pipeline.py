@@ -36,9 +36,15 @@ def known_languages(spark: SparkSession, docs: DataFrame, base_path: str) -> Dat
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, base_path: str) -> DataFrame:
-    """Keep of every group of near-duplicates the document with the smallest doc_id, once."""
-    repeated = simhash.near_duplicates(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(repeated, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+    """Keep of every group of near-duplicates the document with the smallest doc_id, once.
+
+    Rows are told apart by doc_id and text, as a doc_id may be null or stand for several texts.
+    """
+    key = {"_unnamed": F.col("doc_id").isNull(), "_id": F.coalesce("doc_id", F.lit(0)), "_text": F.xxhash64("text")}
+    rows = docs.withColumns(key)
+    groups = simhash.with_components(rows.select("text", "doc_id", *key)).groupBy("component")
+    first = groups.agg(F.min(F.struct(*key)).alias("first")).select("first.*")
+    return rows.join(first, list(key), "left_semi").dropDuplicates(list(key)).select(*docs.columns)
 
 
 def new_text(spark: SparkSession, docs: DataFrame, base_path: str) -> DataFrame:

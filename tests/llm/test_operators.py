@@ -280,3 +280,11 @@ def test_training_tokens_are_kept_and_checked(spark, docs, monkeypatch):
     monkeypatch.setattr(byte_bpe, "decode", lambda ids, ranks: F.lit(b"another text"))
     with pytest.raises(Exception, match="don't decode to the text"):
         corpus_pipeline.tokens(spark, docs, "").collect()
+
+
+def test_one_row_of_each_group_stays(spark):
+    """doc_id 2 and 3 stand for two texts each, and two rows have none."""
+    a, b, c, d = (" ".join(random.Random(i).choices(WORDS, k=80)) for i in range(4))
+    rows = [(1, a), (2, a), (2, b), (3, c), (3, d), (3, d), (None, a), (None, b), (4, c)]
+    kept = corpus_pipeline.one_of_each(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), "")
+    assert sorted(map(tuple, kept.collect())) == sorted([(1, a), (2, b), (3, c), (3, d)])

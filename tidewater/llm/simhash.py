@@ -106,17 +106,26 @@ def fingerprint_links(fingerprints: DataFrame, radius: int = RADIUS) -> DataFram
     return keyed.repartition("bucket").mapInArrow(linked, "a bigint, b bigint")
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
-    """(doc_id, fingerprint, component_id) per row, component_id being the component's smallest doc_id."""
+def with_components(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
+    """The rows with ``fingerprint``, ``component`` and ``component_id`` in place of the text.
+
+    Every component has its own value of ``component``; ``component_id`` is its smallest doc_id,
+    which components share if rows with different texts share a doc_id.
+    """
     checkpoint_root(docs.sparkSession)
-    prints = docs.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("fingerprint")).checkpoint()
+    prints = docs.withColumn("fingerprint", fingerprint(F.col("text"), shingle_words)).drop("text").checkpoint()
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     linked = connected_components(fingerprint_links(distinct.select("fingerprint"), radius), "a", "b")
     grouped = distinct.join(linked.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
         "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component"))
     named = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    components = grouped.join(named, "component").select("fingerprint", "component_id")
-    return prints.join(components, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    components = grouped.join(named, "component").select("fingerprint", "component", "component_id")
+    return prints.join(components, "fingerprint")
+
+
+def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
+    """(doc_id, fingerprint, component_id) per row, component_id being the component's smallest doc_id."""
+    return with_components(docs.select("doc_id", "text"), shingle_words, radius).select("doc_id", "fingerprint", "component_id")
 
 
 def document_near_duplicates(spark: SparkSession, base_path: str) -> DataFrame:
