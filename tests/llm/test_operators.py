@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
 import tiktoken
+import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -88,6 +89,19 @@ def test_repeated_word_windows_go(docs):
     assert sorted((r.n_words, r.n_removed, r.kept) for r in found) == sorted(want)
 
 
+def test_paths_fork_at_words_with_similar_hashes(spark):
+    """Two made-up words whose hashes end in the same 16 bits follow the same passage."""
+    seen: dict[int, str] = {}
+    for i in range(1 << 17):
+        other = seen.setdefault((xxhash.xxh64_intdigest(f"w{i}") | 1) & 0xFFFF, f"w{i}")
+        if other != f"w{i}":
+            break
+    passage, more = (" ".join(f"{x}{j}" for j in range(40)) for x in "pq")
+    texts = [f"{passage} {other} {more}"] * 2 + [f"{passage} w{i}"]
+    found = word_paths.without_repeated_paths(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
+    assert sorted(len(r.paths) for r in found) == [1, 2, 2]
+
+
 def test_ends_of_a_common_passage_spread_over_buckets():
     """Every made-up document goes on differently after the same passage."""
     draw, buckets, window = random.Random(4), 16, substrings.WINDOW_BYTES

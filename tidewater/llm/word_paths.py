@@ -31,7 +31,7 @@ GRAM_WORDS = 8
 RESULT = "n_words bigint, n_removed bigint, kept string, paths array<struct<start:int,edges:int,path:bigint>>"
 #: What is known of an edge: occurs again, comes from several edges, goes on to several.
 AGAIN, JOINS, FORKS = 1, 2, 4
-_EDGE = np.dtype([("edge", "<u8"), ("before", "<u2"), ("after", "<u2"), ("known", "u1")])
+_EDGE = np.dtype([("edge", "<u8"), ("before", "<u8"), ("after", "<u8"), ("known", "u1")])
 
 
 class WordHashes(dict):
@@ -71,7 +71,7 @@ class Block:
         edges = np.zeros(len(starts), _EDGE)
         edges["edge"] = passages.gram_hashes(self.values, self.window)[starts]
         # A document's end is a way of its own, told from words by the lowest bit.
-        around = np.pad(self.values | np.uint64(1), 1).astype(np.uint16)
+        around = np.pad(self.values | np.uint64(1), 1)
         inner = np.ones(len(self.values) + 1, bool)
         inner[self.bounds] = False
         edges["before"] = around[starts] * inner[starts]
