@@ -45,7 +45,7 @@ def _norm_duck(v):
 
 def _norm(v):
     if isinstance(v, decimal.Decimal):
-        return ("dec", str(v.quantize(decimal.Decimal("0.01"))))
+        return ("dec", str(v.quantize(decimal.Decimal("0.000001"))))
     if isinstance(v, float):
         if math.isnan(v):
             return ("nan",)
@@ -101,7 +101,7 @@ def _close(a, b) -> bool:
 
 SPARK_TO_DUCK = {
     "bigint": "BIGINT", "int": "INTEGER", "string": "VARCHAR", "double": "DOUBLE",
-    "decimal(18,2)": "DECIMAL(18,2)", "date": "DATE", "timestamp": "TIMESTAMP WITH TIME ZONE",
+    "decimal(18,2)": "DECIMAL(18,2)", "decimal(18,6)": "DECIMAL(18,6)", "date": "DATE", "timestamp": "TIMESTAMP WITH TIME ZONE",
     "boolean": "BOOLEAN", "array<bigint>": "BIGINT[]", "array<string>": "VARCHAR[]",
 }
 
