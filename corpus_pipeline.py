@@ -9,6 +9,8 @@ executor costs no more than the stage at hand.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,11 +19,28 @@ from tidewater.llm import byte_bpe, contamination, language, simhash, substrings
 from tidewater.session import run_folder
 
 
+#: Bytes of text that Python workers are sent at once, unless a single text is longer.
+BATCH_BYTES = 4 << 20
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def in_small_batches(stage: Stage) -> Stage:
+    """Let the stage's texts reach Python by their size, not ten thousand at a time, however long they are."""
+    @wraps(stage)
+    def bounded(spark: SparkSession, docs: DataFrame, base_path: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+        return stage(spark, docs, base_path)
+
+    return bounded
+
+
 def _with_text(docs: DataFrame, text: Column, columns: list[str]) -> DataFrame:
     """The documents with a new text and its length."""
     return docs.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(*columns)
 
 
+@in_small_batches
 def known_languages(spark: SparkSession, docs: DataFrame, base_path: str) -> DataFrame:
     """Drop documents without any language: null, empty, or without a letter.
 
@@ -35,6 +54,7 @@ def known_languages(spark: SparkSession, docs: DataFrame, base_path: str) -> Dat
     return found.where(F.col("_language.lang") != language.UNKNOWN).select(*docs.columns)
 
 
+@in_small_batches
 def one_of_each(spark: SparkSession, docs: DataFrame, base_path: str) -> DataFrame:
     """Keep of every group of near-duplicates the document with the smallest doc_id, once.
 
@@ -47,6 +67,7 @@ def one_of_each(spark: SparkSession, docs: DataFrame, base_path: str) -> DataFra
     return rows.join(first, list(key), "left_semi").dropDuplicates(list(key)).select(*docs.columns)
 
 
+@in_small_batches
 def new_text(spark: SparkSession, docs: DataFrame, base_path: str) -> DataFrame:
     """Cut passages that an earlier document holds, with any character they cut in half.
 
@@ -58,12 +79,14 @@ def new_text(spark: SparkSession, docs: DataFrame, base_path: str) -> DataFrame:
     return _with_text(found, text, docs.columns).where("n_chars > 0")
 
 
+@in_small_batches
 def without_benchmarks(spark: SparkSession, docs: DataFrame, base_path: str) -> DataFrame:
     """Cut passages of benchmark items."""
     items = spark.read.parquet(f"{base_path}/benchmark.parquet")
     return _with_text(contamination.remove_items(docs, items), F.col("text"), docs.columns)
 
 
+@in_small_batches
 def tokens(spark: SparkSession, docs: DataFrame, base_path: str) -> DataFrame:
     """Encode the remaining texts. Ids that don't decode to their text end the run with an error."""
     ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANK_FILE))
