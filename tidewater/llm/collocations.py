@@ -7,8 +7,9 @@ largest of them, which tells whether a longer phrase always takes the shorter on
 
 A phrase can only be frequent if its parts are. So each length counts only where the two
 phrases one word shorter are frequent, which a filter of fixed size tells: it may let rare phrases
-pass, to be counted and dropped, but never stops a frequent one. A stripe is split by its
-next words, so that a prefix which holds a third of all text is still spread over tasks.
+pass, to be counted and dropped, but never stops a frequent one. The stripes of the
+most frequent prefixes, at most a thousand per length and language, are split by their next words, so that a
+prefix which holds a third of all text is still spread over tasks.
 
 Texts are lower-cased (A-Z), and phrases never cross ``. , ; : ! ?``, a line end or a text's end. Null
 texts are empty, a null lang is ``und``. Repeated rows count each time. Texts of any length are
@@ -37,14 +38,15 @@ TOP = 2000
 CHUNK_BYTES = 16 << 20
 #: The filter has two to this power bits.
 FILTER_BITS = 27
-#: Parts of the stripe of all single words, and of any other.
-FIRST_PARTS, PARTS = 1024, 8
+#: Stripes of prefixes that hold this share of their language's words or more are split into so many parts.
+HOT_SHARE, HOT_PARTS = 0.001, 128
 
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t" + BREAKS, b"abcdefghijklmnopqrstuvwxyz " + b"." * len(BREAKS))
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
-STRIPES = "lang string, prefix string, part int, next array<string>, n array<bigint>"
+#: ``next`` holds the next words, joined by spaces, and ``n`` their counts as 64-bit integers: half the size of arrays.
+STRIPES = "lang string, prefix string, part int, next string, n binary"
 MERGED = "lang string, prefix string, total bigint, best bigint, next array<string>, n array<bigint>, slots array<bigint>"
 
 
@@ -68,7 +70,15 @@ def filter_slots(lang: str, words: list[np.ndarray]) -> np.ndarray:
     return (mixed * _MIX) >> np.uint64(64 - FILTER_BITS)
 
 
-def text_stripes(lang: str, texts: list[bytes], length: int, bits: np.ndarray | None) -> pa.RecordBatch:
+def packed(words: pa.Array, counts: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, pa.Array]:
+    """The columns ``next`` and ``n`` of stripes that begin and end at ``offsets``."""
+    lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), words)
+    places = pa.py_buffer((offsets * 8).astype(np.int32).tobytes())
+    numbers = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, places, pa.py_buffer(counts.astype("<i8").tobytes())])
+    return pc.binary_join(lists, " "), numbers
+
+
+def text_stripes(lang: str, texts: list[bytes], length: int, bits: np.ndarray | None, hot: list[str]) -> pa.RecordBatch:
     """Stripes of the phrases of ``length`` words whose shorter parts pass the filter."""
     codes, words = split_words(texts)
     hashes = word_hashes(words.to_pylist())
@@ -84,36 +94,39 @@ def text_stripes(lang: str, texts: list[bytes], length: int, bits: np.ndarray |
         level, number = np.unique(number * size + codes[at + i], return_inverse=True)
         levels.append(level)
     found, counts = np.unique(number * size + codes[at + length - 1], return_counts=True)
-    prefix, last = found // size, found % size
-    parts = FIRST_PARTS if length == 1 else PARTS
-    key = prefix * parts + (hashes[last] % np.uint64(parts)).astype(np.int64)
+    heads, prefix = np.unique(found // size, return_inverse=True)
+    last, before = found % size, []
+    for level in reversed(levels):
+        before.append(words.take(pa.array(level[heads] % size)))
+        heads = level[heads] // size
+    prefixes = pc.binary_join_element_wise(*before[::-1], " ") if before else pa.array([""] * len(heads), pa.string())
+    parts = np.where(pc.is_in(prefixes, pa.array(hot, pa.string())).to_numpy(zero_copy_only=False), HOT_PARTS, 1).astype(np.uint64)
+    key = prefix * HOT_PARTS + (hashes[last] % parts[prefix]).astype(np.int64)
     order = np.argsort(key, kind="stable")
     starts = np.flatnonzero(np.diff(key[order], prepend=-1))
-    offsets = pa.array(np.append(starts, len(order)), pa.int32())
-    stripe, before = key[order][starts], []
-    number = stripe // parts
-    for level in reversed(levels):
-        before.append(words.take(pa.array(level[number] % size)))
-        number = level[number] // size
-    prefixes = pc.binary_join_element_wise(*before[::-1], " ") if before else pa.array([""] * len(starts), pa.string())
+    prefix, part = np.divmod(key[order][starts], HOT_PARTS)
     return pa.record_batch([
-        pa.array([lang] * len(starts), pa.string()), prefixes, pa.array(stripe % parts, pa.int32()),
-        pa.ListArray.from_arrays(offsets, words.take(pa.array(last[order]))),
-        pa.ListArray.from_arrays(offsets, pa.array(counts[order], pa.int64()))], ["lang", "prefix", "part", "next", "n"])
+        pa.array([lang] * len(starts), pa.string()), prefixes.take(pa.array(prefix)), pa.array(part, pa.int32()),
+        *packed(words.take(pa.array(last[order])), counts[order], np.append(starts, len(order)))], ["lang", "prefix", "part", "next", "n"])
 
 
-def count_stripes(batches: Iterator[pa.RecordBatch], length: int, bits: Broadcast | None) -> Iterator[pa.RecordBatch]:
+def count_stripes(batches: Iterator[pa.RecordBatch], length: int, bits: Broadcast | None,
+                  hot: dict[str, list[str]]) -> Iterator[pa.RecordBatch]:
     """Stripes of (lang, text) rows, language by language, a chunk of text at a time."""
     texts: dict[str, list[bytes]] = {}
     held = 0
+
+    def counted() -> Iterator[pa.RecordBatch]:
+        return (text_stripes(lang, own, length, bits and bits.value, hot.get(lang, [""])) for lang, own in texts.items())
+
     for batch in batches:
         for lang, text in zip(*(column.to_pylist() for column in batch.columns)):
             texts.setdefault(lang, []).append(text)
             held += len(text)
             if held >= CHUNK_BYTES:
-                yield from (text_stripes(*item, length, bits and bits.value) for item in texts.items())
+                yield from counted()
                 texts, held = {}, 0
-    yield from (text_stripes(*item, length, bits and bits.value) for item in texts.items())
+    yield from counted()
 
 
 def merge_stripes(batches: Iterator[pa.RecordBatch], min_count: int) -> Iterator[pa.RecordBatch]:
@@ -141,6 +154,7 @@ def merge_stripes(batches: Iterator[pa.RecordBatch], min_count: int) -> Iterator
         table = pa.Table.from_batches([batch])
         table = (pa.concat_tables([rest, table]) if rest else table).combine_chunks()
         lang, prefix, part, next_, n = (column.combine_chunks() for column in table.columns)
+        next_, n = pc.split_pattern(next_, " "), np.frombuffer(b"".join(n.to_pylist()), "<i8")
         keys = [c.dictionary_encode().indices.to_numpy() for c in (lang, prefix, part)]
         stripe = np.cumsum(np.any([np.diff(k, prepend=k[:1]) != 0 for k in keys], axis=0))
         first = pa.array(np.flatnonzero(np.diff(stripe, prepend=-1)))
@@ -149,19 +163,16 @@ def merge_stripes(batches: Iterator[pa.RecordBatch], min_count: int) -> Iterator
         entries = of * len(words.dictionary) + words.indices.to_numpy()
         order = np.argsort(entries, kind="stable")
         starts = np.flatnonzero(np.diff(entries[order], prepend=-1))
-        counts = np.add.reduceat(n.flatten().to_numpy()[order], starts)
+        counts = np.add.reduceat(n[order], starts)
         of, numbers = np.divmod(entries[order][starts], len(words.dictionary))
         done = of < stripe[-1]
         if done.any():
             yield merged(lang.take(first), prefix.take(first), of[done], words.dictionary, numbers[done], counts[done])
-        ends = pa.array([0, int((~done).sum())], pa.int32())
-        rest = pa.table([lang[-1:], prefix[-1:], part[-1:],
-                         pa.ListArray.from_arrays(ends, words.dictionary.take(pa.array(numbers[~done]))),
-                         pa.ListArray.from_arrays(ends, pa.array(counts[~done]))], table.column_names)
+        open_ = words.dictionary.take(pa.array(numbers[~done]))
+        rest = pa.table([lang[-1:], prefix[-1:], part[-1:], *packed(open_, counts[~done], np.array([0, len(open_)]))], table.column_names)
     if rest:
-        lang, prefix, _, next_, n = (column.combine_chunks() for column in rest.columns)
-        counts = n.flatten().to_numpy()
-        yield merged(lang, prefix, np.zeros(len(counts), np.int64), next_.flatten(), np.arange(len(counts)), counts)
+        counts = counts[~done]
+        yield merged(lang[-1:], prefix[-1:], np.zeros(len(counts), np.int64), open_, np.arange(len(counts)), counts)
 
 
 def frequent_filter(stripes: DataFrame) -> Broadcast:
@@ -173,18 +184,29 @@ def frequent_filter(stripes: DataFrame) -> Broadcast:
     return stripes.sparkSession.sparkContext.broadcast(bits.view(np.uint64))
 
 
+def hot_phrases(stripes: DataFrame, totals: DataFrame) -> dict[str, list[str]]:
+    """Per language, the phrases that make up ``HOT_SHARE`` of its words: a bounded number."""
+    rows = (stripes.join(totals, "lang").select("lang", "prefix", "every", F.explode(F.arrays_zip("next", "n")).alias("e"))
+            .where(F.col("e.n") >= HOT_SHARE * F.col("every")).select("lang", F.ltrim(F.concat_ws(" ", "prefix", "e.next")).alias("phrase")))
+    found: dict[str, list[str]] = {}
+    for row in rows.collect():
+        found.setdefault(row.lang, []).append(row.phrase)
+    return found
+
+
 def phrase_stripes(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int = MAX_WORDS) -> list[DataFrame]:
     """Merged stripes of phrases of 1, 2, ... words, complete for all phrases found ``min_count`` times."""
     checkpoint_root(docs.sparkSession)
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    levels, bits = [], None
+    levels, bits, hot = [], None, {}
     for length in range(1, max_words + 1):
         key = ["lang", "prefix", "part"]
-        stripes = texts.mapInArrow(partial(count_stripes, length=length, bits=bits), STRIPES).repartition(*key).sortWithinPartitions(*key)
+        stripes = texts.mapInArrow(partial(count_stripes, length=length, bits=bits, hot=hot), STRIPES).repartition(*key).sortWithinPartitions(*key)
         merged = stripes.mapInArrow(partial(merge_stripes, min_count=min_count), MERGED)
         levels.append((merged if length == 1 else merged.where("size(next) > 0")).checkpoint())
         if length < max_words:
             bits = frequent_filter(levels[-1])
+            hot = hot_phrases(levels[-1], levels[0].groupBy("lang").agg(F.sum("total").alias("every")))
     return levels
 
 
