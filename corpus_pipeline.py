@@ -20,7 +20,7 @@ from tidewater.session import run_folder
 
 
 #: Bytes of text that Python workers are sent at once, unless a single text is longer.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
