@@ -1,6 +1,8 @@
 """Approximate and learned jobs against exact computations and held-out outcomes, and the
 identity graph against a union-find over the same links."""
 
+import datetime as dt
+
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
@@ -105,6 +107,21 @@ def test_propensity_ranks_buyers_above_chance(spark, sf001):
     assert scored.count() == scored.select("user_id").distinct().count()
 
 
+def test_forecast_weighs_the_whole_history(spark):
+    """Ten made-up Mondays with orders, and a province without recent ones."""
+    first, amounts = dt.datetime(2026, 1, 5, 9), [100.0 * k for k in range(1, 11)]
+    rows = [(i, i, "I", 1, first + dt.timedelta(weeks=i), a) for i, a in enumerate(amounts)] + [(99, 99, "I", 2, first, 50.0)]
+    orders = spark.createDataFrame(rows, "order_id long, seq long, op string, province_id int, create_ts timestamp, total_amount double")
+    provinces = spark.createDataFrame([(1, "a"), (2, "b")], "province_id int, province_name string")
+    found = {(r.province_id, r.forecast_day): r for r in models.gmv_forecast(orders, provinces, "2026-03-15").collect()}
+    weights = [0.5 ** ((10 - i) / 4) for i in range(10)]
+    monday = dt.date(2026, 3, 16)
+    assert len(found) == 14 and found[1, monday].basis_days == 10
+    assert abs(float(found[1, monday].gmv_forecast) - sum(w * a for w, a in zip(weights, amounts)) / sum(weights)) < 0.01
+    assert abs(float(found[2, monday].gmv_forecast) - weights[0] * 50 / sum(weights)) < 0.01
+    assert found[1, monday + dt.timedelta(days=1)].gmv_forecast == 0
+
+
 def test_forecast_and_segments_cover_their_keys(spark, sf001):
     fc = models.daily_gmv_forecast(spark, sf001)
     provinces = first_images(read_table(spark, sf001, "order_binlog"), "province_id").select("province_id").distinct().count()

@@ -1,6 +1,7 @@
 """Streams replayed as several arriving files give their batch form, and a restart or a
 second run over the same checkpoint neither loses nor repeats rows."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -180,3 +181,37 @@ def test_headlines_and_shares_in_reversed_batches(spark, sf0001):
     assert_matches(hours, sf0001, headlines.HOURLY_HEADLINES_SQL)
     shares = orders.split_payments(spark, payments, stream("order_detail", "create_ts"), run_folder(spark, "reversed_shares"))
     assert_matches(shares, sf0001, orders.PAYMENT_SPLIT_SQL)
+
+
+def _replayed(spark, land, rows: list[dict]):
+    """What ``land`` makes of made-up log rows, once as one file and once with a file per row."""
+    found = []
+    for groups in ([rows], [[row] for row in rows]):
+        folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        for k, group in enumerate(groups):
+            full = [{c.split()[0]: None for c in SCHEMAS["app_log"].split(", ")} | row for row in group]
+            target = os.path.join(folder, f"part-{k:03d}.parquet")
+            pq.write_table(spark.createDataFrame(full, SCHEMAS["app_log"]).toArrow(), target)
+            os.utime(target, (1_000_000 + k, 1_000_000 + k))
+        stream = read_stream(spark, folder, SCHEMAS["app_log"], max_files=1)
+        found.append(land(spark, stream, tempfile.mkdtemp(prefix="run-", dir="/tmp")))
+    return found
+
+
+def test_copies_received_at_one_instant_are_picked_alike(spark):
+    at = dt.datetime(2026, 3, 1, 12)
+    copy = {"log_id": 1, "ts": at, "recv_ts": at, "device_id": "d"}
+    rows = [copy | {"event_type": "page", "page_id": "b"}, copy | {"event_type": " PAGE", "page_id": "c"},
+            copy | {"event_type": "page", "page_id": "a"}]
+    one, many = (logs.clean_log(spark, table).collect() for table in _replayed(spark, logs.ingest_log, rows))
+    assert one == many and [(r.event_type, r.page_id) for r in one] == [("page", "c")]
+
+
+def test_redelivered_clock_ahead_makes_nothing_late(spark):
+    """Message 1 has a clock ahead; when its copy arrives, the clock no longer looks wrong, but the copy doesn't count."""
+    at = lambda hour: dt.datetime(2026, 3, 1, hour)
+    rows = [{"log_id": 1, "ts": at(15), "recv_ts": at(12)}, {"log_id": 2, "ts": at(12), "recv_ts": at(13)},
+            {"log_id": 1, "ts": at(15), "recv_ts": at(16)}, {"log_id": 3, "ts": at(13), "recv_ts": at(17)},
+            {"log_id": 4, "ts": at(11), "recv_ts": at(18)}]
+    one, many = (_rows(flags) for flags in _replayed(spark, logs.split_late, rows))
+    assert one == many and [row[0] for row in one if row[-1]] == [4]

@@ -7,7 +7,7 @@ whole-stage code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MICROS_PER_SECOND = 1_000_000
@@ -115,3 +115,11 @@ def with_payload(df, text=(), ints=(), small_ints=(), corrupt: str | None = None
     if corrupt:
         cols[corrupt] = p.isNotNull() & p[CORRUPT_FIELD].isNotNull()
     return df.withColumns(cols).drop("_payload")
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` is called so."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

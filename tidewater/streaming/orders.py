@@ -195,7 +195,7 @@ def retracting_totals(spark: SparkSession, stream: DataFrame, folder: str, group
         changes = (df.select("order_id", "seq", "op", "order_status", "total_amount", "province_id")
                    .dropDuplicates(["seq"]))
         touched = changes.select("order_id").distinct()
-        old = (state.latest(spark, ["order_id"], [F.col("seq").desc()], before_batch=batch_id)
+        old = (state.latest(spark, ["order_id"], [F.col("batch_id").desc()], before_batch=batch_id)
                .join(touched, "order_id", "left_semi").drop("batch_id").persist())
         new = merge_order_state(old, changes).persist()
         state.write(new, batch_id)
