@@ -36,7 +36,7 @@ def made_up_texts() -> list[str | None]:
 
 @pytest.fixture(scope="module")
 def docs(spark):
-    """doc_id repeats and is null once; ``kept`` and ``block`` clash with names used inside."""
+    """doc_id repeats and is null once."""
     rows = [(None if i == 5 else i // 2 if i < 4 else i, t, "clash", 7) for i, t in enumerate(made_up_texts())]
     return spark.createDataFrame(rows, "doc_id bigint, text string, source string, n int").repartition(4)
 
@@ -64,6 +64,33 @@ def test_pieces_meet_at_safe_boundaries(text):
     assert [i for p in pieces for i in encoding.encode_ordinary(p)] == encoding.encode_ordinary(text)
 
 
+@pytest.mark.parametrize("text", ["a" + " " * 2_000_000 + "b", "\n" * 1_500_000])
+def test_long_white_space_is_encoded(text):
+    encoding = byte_bpe._encoding(byte_bpe.read_ranks(os.path.join(TOKENIZERS, byte_bpe.RANK_FILE)), byte_bpe.SPLIT_PATTERN)
+    assert encoding.decode(np.frombuffer(byte_bpe.encode_text(encoding, text), "<u4").tolist()) == text
+    short = text.replace(text[1] * 1_000_000, "")
+    for part in (short, short + "x", text[:1] + text[1] * 70_000 + "　y"):
+        assert np.frombuffer(byte_bpe.encode_text(encoding, part), "<u4").tolist() == encoding.encode_ordinary(part)
+
+
+CLASHING = ["kept", "removed", "block", "paths", "n_words", "_id", "key", "contamination", "language", "component", "fingerprint", "others"]
+
+
+def test_columns_of_any_name_pass_through_all_stages(spark, docs, tmp_path):
+    spark.createDataFrame([(1, "ein zwei drei vier fünf sechs seven eight nine ten eleven")], "item_id long, text string").write.parquet(
+        f"{tmp_path}/benchmark.parquet")
+    wide = docs.withColumn("lang", F.lit("mixed")).withColumns({c: F.lit(c) for c in CLASHING})
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        rows = stage(spark, wide, str(tmp_path))
+        assert rows.columns == wide.columns, name
+        found = rows.select(*CLASHING).distinct().collect()
+        assert [list(r) for r in found] == [CLASHING], name
+    assert corpus_pipeline.tokens(spark, wide, "").count() == docs.count()
+    for cut, replaced in ((substrings.without_repeats, {"kept", "removed"}), (word_paths.without_repeated_paths, {"kept", "paths", "n_words"})):
+        others = [c for c in CLASHING if c not in replaced]
+        assert [list(r) for r in cut(wide).select(*others).distinct().collect()] == [others]
+
+
 def test_substrings_of_earlier_documents_go(docs):
     window, rows = 50, [(float("inf") if i is None else i, t.encode()) for i, t in rows_of(docs)]
     first: dict[bytes, float] = {}
@@ -234,6 +261,44 @@ def test_language_and_quality_on_held_out_rows(spark, sf001):
     assert scored.agg(F.avg((F.col("quality") == F.col("predicted")).cast("int"))).first()[0] > 0.9
 
 
+def segmentations(word: bytes, places: dict[bytes, int]):
+    if not word:
+        yield []
+    for size in range(1, len(word) + 1):
+        if word[:size] in places:
+            yield from ([places[word[:size]], *rest] for rest in segmentations(word[size:], places))
+
+
+def test_likelihoods_sum_over_all_segmentations():
+    """Made-up probabilities; one word uses a piece of twelve bytes."""
+    pieces = language.read_pieces(os.path.join(TOKENIZERS, language.VOCABULARY_FILE))
+    places, draw = {piece: i for i, piece in enumerate(pieces)}, np.random.default_rng(1)
+    chances = draw.random((len(pieces), 3)) ** 8 + 1e-9
+    model = language.PieceModel(pieces, ["a", "b", "c"], chances / chances.sum(axis=0))
+    words, weights = [w.encode() for w in (" information", " and", " straße", " x")], draw.random((4, 3))
+    assert words[0] in places
+    likelihoods, counts = [], np.zeros_like(chances)
+    for word, weight in zip(words, weights):
+        ways = list(segmentations(word, places))
+        each = np.array([model.probabilities[way].prod(axis=0) for way in ways])
+        likelihoods.append(np.log(each.sum(axis=0)))
+        for way, share in zip(ways, each / each.sum(axis=0) * weight):
+            np.add.at(counts, way, share)
+    assert np.allclose(model.forward(words), likelihoods)
+    assert np.allclose(model.expected_counts(words, weights), counts)
+
+
+def test_long_words_are_summed_whole():
+    """The made-up vocabulary holds single bytes and one pair, so sums follow a recurrence."""
+    pieces = [b" ", b"a", b"aa"]
+    model = language.PieceModel(pieces, ["x"], np.array([[1e-9], [1e-9], [1e-12]]))
+    logs, before = 2 * np.log(1e-9), 1e9  # the space and one letter; the sum before over the sum now
+    for _ in range(4999):
+        growth = 1e-9 + before * 1e-12
+        logs, before = logs + np.log(growth), 1 / growth
+    assert np.isclose(model.forward([b" " + b"a" * 5000])[0, 0], logs)
+
+
 def test_texts_without_letters_have_no_language(spark, docs):
     pieces = language.read_pieces(os.path.join(TOKENIZERS, language.VOCABULARY_FILE))
     model = language.learn_languages(docs.withColumn("lang", F.lit("mixed")), pieces)

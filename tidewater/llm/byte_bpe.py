@@ -35,6 +35,10 @@ _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _BOUNDARY = re.compile(f"(?<=[^{_SPACE}])(?=[{_SPACE}])|(?<=[{_SPACE}])(?=[{_SPACE}][^{_SPACE}])")
 
 
+# The library's pattern search gives up on white space of about a million characters.
+_LONG_SPACE = re.compile(f"[{_SPACE}]{{{PIECE_CHARS},}}")
+
+
 def safe_pieces(text: str, size: int = PIECE_CHARS) -> Iterator[str]:
     """Cut a text at the first safe boundary after every ``size`` characters."""
     start = 0
@@ -60,8 +64,15 @@ def _token_bytes(ranks: bytes, pattern: str) -> list[bytes]:
 
 
 def encode_text(encoding: tiktoken.Encoding, text: str | None) -> bytes:
-    pieces = [encoding.encode_to_numpy(piece, disallowed_special=()) for piece in safe_pieces(text or "")]
-    return np.concatenate(pieces).astype("<u4").tobytes()
+    """Packed ids. Long white space is one match of the split pattern, without its last character if text follows."""
+    text, start, ids = text or "", 0, []
+    for space in _LONG_SPACE.finditer(text) if len(text) >= PIECE_CHARS else ():
+        end = space.end() - (space.end() < len(text))
+        ids += [encoding.encode_to_numpy(piece, disallowed_special=()) for piece in safe_pieces(text[start:space.start()])]
+        ids.append(np.array(encoding._encode_single_piece(text[space.start():end]), np.uint32))
+        start = end
+    ids += [encoding.encode_to_numpy(piece, disallowed_special=()) for piece in safe_pieces(text[start:])]
+    return np.concatenate(ids).astype("<u4").tobytes()
 
 
 def read_ranks(rank_file: str) -> bytes:

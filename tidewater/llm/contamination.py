@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.functions.columns import free_name
 from tidewater.session import checkpoint_root
 
 WINDOW_WORDS = 10
@@ -175,19 +176,19 @@ def _find(items: tuple[tuple[int, bytes], ...], window_words: int, text: Column,
     return find(text.cast("binary"), earlier)
 
 
-def find_items(docs: DataFrame, items: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
-    """Add ``contamination``: the number of words, the hit word ranges and the items behind them."""
+def find_items(docs: DataFrame, items: DataFrame, window_words: int = WINDOW_WORDS, name: str = "contamination") -> DataFrame:
+    """Add or replace column ``name``: the number of words, the hit word ranges and the items behind them."""
     sized = items.select("item_id", F.coalesce("text", F.lit("")).cast("binary").alias("text")).where("item_id is not null")
     total = sized.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = total // PART_BYTES + 1
-    found = docs.withColumn("contamination", F.lit(None).cast(FOUND_DDL))
+    found = docs.withColumn(name, F.lit(None).cast(FOUND_DDL))
     for part in range(parts):
         rows = sized.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()
         if part:
             checkpoint_root(docs.sparkSession)
             found = found.checkpoint()
         known = tuple(sorted((r.item_id, bytes(r.text)) for r in rows))
-        found = found.withColumn("contamination", _find(known, window_words, F.col("text"), F.col("contamination")))
+        found = found.withColumn(name, _find(known, window_words, F.col("text"), F.col(name)))
     return found
 
 
@@ -205,16 +206,20 @@ def cut_words(text: bytes, spans: list[tuple[int, int]]) -> bytes:
 
 
 def remove_items(docs: DataFrame, items: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
-    """The documents with every hit range cut from ``text``; all other columns stay."""
+    """The documents with every hit range cut from ``text``; all other columns stay, whatever their names.
+
+    Texts without a hit, null ones among them, stay as they are.
+    """
     @F.arrow_udf("string")
     def cut(texts: pa.Array, found: pa.Array) -> pa.Array:
         return pa.array((cut_words(t.as_py().encode(), [(s["start"], s["end"]) for s in f.as_py()]).decode()
                          for t, f in zip(texts, found)), pa.string())
 
-    found = find_items(docs, items, window_words)
-    hit = F.size("contamination.spans") > 0
-    clean = found.where(~hit).select(*docs.columns)
-    return clean.unionByName(found.where(hit).withColumn("text", cut("text", "contamination.spans")).select(*docs.columns))
+    name = free_name(docs, "contamination")
+    found = find_items(docs, items, window_words, name)
+    spans = F.col(f"{name}.spans")
+    clean = found.where(F.size(spans) == 0).select(*docs.columns)
+    return clean.unionByName(found.where(F.size(spans) > 0).withColumn("text", cut("text", spans)).select(*docs.columns))
 
 
 def document_contamination(spark: SparkSession, base_path: str) -> DataFrame:

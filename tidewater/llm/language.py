@@ -4,11 +4,12 @@ A fixed public vocabulary gives the pieces. Every language has its own probabili
 and a word's likelihood is the sum over all ways to build it from pieces, found by a forward
 pass. A text's likelihood is the product over its words; languages are equally likely before.
 
-Piece probabilities are fitted by expectation maximisation on a bounded sample: about
-``SAMPLE_DOCS`` documents per language, of these the ``SAMPLE_WORDS`` most frequent words.
+Piece probabilities are fitted by expectation maximisation on a bounded sample of about
+``SAMPLE_DOCS`` documents per language, with all of their words. Spark counts the pieces; only
+their sums, one per piece and language, reach the model.
 
 A null text, or one without a letter, is ``und`` with score 0; so is every text when nothing
-is labelled. Long texts are scored whole, word by word. Rows with a null lang or text teach
+is labelled. Texts and words of any length are scored whole. Rows with a null lang or text teach
 nothing. Repeated rows each get their result; further columns are ignored.
 """
 
@@ -16,105 +17,140 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.session import checkpoint_root
+
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 UNKNOWN = "und"
 SAMPLE_DOCS = 1000
-SAMPLE_WORDS = 20_000
 ROUNDS = 3
-#: Longest piece in bytes, which then fits into one integer.
-PIECE_BYTES = 8
-#: Longer runs of letters are scored in stretches of this many bytes, within a double's range.
-WORD_BYTES = 32
+#: Bytes of words looked at together; a longer word is looked at alone.
+BATCH_BYTES = 1 << 16
 #: Words whose likelihoods a task remembers, and text bytes it looks at together.
 REMEMBERED_WORDS = 300_000
 CHUNK_BYTES = 1 << 20
 
+#: Sums below this are scaled up, so that words of any length stay within a double's range.
+_TINY = 1e-100
 _LETTERS = bytes(b if b >= 0x80 or chr(b).isalpha() else 0x20 for b in range(256))
 
 
 def text_words(text: str) -> list[bytes]:
     """Lower-case runs of letters, non-ASCII characters included, each after a space as in the vocabulary."""
-    words = text.lower().encode().translate(_LETTERS).split()
-    return [b" " + part for word in words for part in
-            ([word] if len(word) < WORD_BYTES else [word[i:i + WORD_BYTES - 1] for i in range(0, len(word), WORD_BYTES - 1)])]
+    return [b" " + word for word in text.lower().encode().translate(_LETTERS).split()]
 
 
 def read_pieces(vocabulary_file: str) -> list[bytes]:
-    """The vocabulary's pieces of up to ``PIECE_BYTES`` bytes, all single bytes among them."""
+    """The vocabulary's pieces, all single bytes among them."""
     with open(vocabulary_file, "rb") as file:
-        pieces = {base64.b64decode(line.split()[0]) for line in file if line.strip()}
-    return sorted({p for p in pieces if len(p) <= PIECE_BYTES} | {bytes([b]) for b in range(256)})
+        return sorted({base64.b64decode(line.split()[0]) for line in file if line.strip()} | {bytes([b]) for b in range(256)})
+
+
+def in_batches(words: Iterable[bytes]) -> Iterator[list[bytes]]:
+    """The words by length, in batches of ``BATCH_BYTES`` when padded to the longest."""
+    batch: list[bytes] = []
+    for word in sorted(words, key=len):
+        if batch and len(word) * (len(batch) + 1) > BATCH_BYTES:
+            yield batch
+            batch = []
+        batch.append(word)
+    if batch:
+        yield batch
+
+
+class PieceTree:
+    """The pieces as a tree of bytes: sorted keys (node, next byte) with the node each leads to."""
+
+    def __init__(self, pieces: list[bytes]):
+        nodes = {b"": 0}
+        for piece in pieces:
+            for size in range(1, len(piece) + 1):
+                nodes.setdefault(piece[:size], len(nodes))
+        # Words hold no zero bytes. Without steps over them, the padding ends every walk.
+        steps = sorted((nodes[start[:-1]] << 8 | start[-1], node) for start, node in nodes.items() if start and start[-1])
+        self.keys, self.nodes = (np.array(column, np.int64) for column in zip(*steps))
+        self.piece = np.full(len(nodes), -1)
+        self.piece[[nodes[piece] for piece in pieces]] = range(len(pieces))
+        self.longest = max(map(len, pieces))
+
+    def starting(self, table: np.ndarray, rows: np.ndarray, start: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """All (size, rows, pieces) of the padded words' pieces that start at this byte."""
+        node = np.zeros(len(rows), np.int64)
+        for end in range(start, min(start + self.longest, table.shape[1])):
+            key = node << 8 | table[rows, end]
+            at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+            on = self.keys[at] == key
+            rows, node = rows[on], self.nodes[at[on]]
+            if not len(rows):
+                return
+            piece = self.piece[node]
+            whole = piece >= 0
+            yield end + 1 - start, rows[whole], piece[whole]
 
 
 class PieceModel:
     """Probabilities (pieces x languages) and the sums over all segmentations that follow from them."""
 
-    def __init__(self, pieces: list[bytes], languages: list[str], probabilities: np.ndarray):
-        self.languages, self.probabilities = languages, probabilities
-        self.keys, self.ids = [], []
-        for size in range(1, PIECE_BYTES + 1):
-            own = sorted((int.from_bytes(p, "big"), i) for i, p in enumerate(pieces) if len(p) == size)
-            self.keys.append(np.array([k for k, _ in own], np.uint64))
-            self.ids.append(np.array([i for _, i in own], np.int64))
-
-    def pieces_at(self, words: list[bytes]) -> list[tuple[int, int, np.ndarray, np.ndarray]]:
-        """All (end, size, words, pieces) where a piece of that size ends at that byte of the words."""
-        width = max(map(len, words))
-        table = np.array(words, f"S{width}").view(np.uint8).reshape(len(words), width).astype(np.uint64)
+    def __init__(self, pieces: list[bytes], languages: list[str], probabilities: np.ndarray | None = None):
+        self.languages, self.tree = languages, PieceTree(pieces)
+        self.probabilities = np.full((len(pieces), len(languages)), 1 / len(pieces)) if probabilities is None else probabilities
+
+    def forward(self, words: list[bytes], every_byte: bool = False) -> np.ndarray:
+        """Logarithms of the words' likelihoods (word, language), or of the sums up to every byte of them."""
         lengths = np.fromiter(map(len, words), np.int64, len(words))
-        found = []
-        for end in range(1, width + 1):
-            rows = np.flatnonzero(lengths >= end)
-            key = np.zeros(len(rows), np.uint64)
-            for size in range(1, min(end, PIECE_BYTES) + 1):
-                key |= table[rows, end - size] << np.uint64(8 * (size - 1))
-                if len(keys := self.keys[size - 1]):
-                    at = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
-                    hit = keys[at] == key
-                    found.append((end, size, rows[hit], self.ids[size - 1][at[hit]]))
-        return found
-
-    def forward(self, words: list[bytes], places=None) -> tuple[np.ndarray, np.ndarray]:
-        """Sums (byte, word, language) up to every byte, and the whole words' likelihoods."""
-        sums = np.zeros((max(map(len, words)) + 1, len(words), self.probabilities.shape[1]))
+        width, ring = int(lengths.max()), self.tree.longest + 1
+        table = padded(words, width)
+        sums = np.zeros((ring, len(words), len(self.languages)))
         sums[0] = 1
-        for end, size, rows, pieces in places or self.pieces_at(words):
-            sums[end, rows] += sums[end - size, rows] * self.probabilities[pieces]
-        return sums, sums[np.fromiter(map(len, words), np.int64, len(words)), np.arange(len(words))]
+        scale, whole = np.zeros(sums.shape[1:]), np.zeros(sums.shape[1:])
+        steps = np.zeros((width + 1, *scale.shape)) if every_byte else None
+        for start in range(width + 1):
+            rows = np.flatnonzero(lengths >= start)
+            now = sums[start % ring]
+            low = (now < _TINY) & (now > 0)
+            if low.any():
+                factor = np.where(low, now, 1)
+                sums /= factor
+                scale += np.log(factor)
+            logs = np.log(now[rows]) + scale[rows]
+            if every_byte:
+                steps[start, rows] = logs
+            ended = lengths[rows] == start
+            whole[rows[ended]] = logs[ended]
+            for size, own, pieces in self.tree.starting(table, rows[~ended], start):
+                sums[(start + size) % ring, own] += now[own] * self.probabilities[pieces]
+            now[:] = 0
+        return steps if every_byte else whole
 
     def expected_counts(self, words: list[bytes], weights: np.ndarray) -> np.ndarray:
-        """How often each piece is used, averaged over the segmentations of the weighted words."""
-        places = self.pieces_at(words)
-        sums, whole = self.forward(words, places)
-        after = np.zeros_like(sums)
-        after[np.fromiter(map(len, words), np.int64, len(words)), np.arange(len(words))] = weights / whole
+        """How often each piece is used, averaged over the segmentations of the words, which count ``weights`` (word, language) times.
+
+        Goes back from the ends: a piece's share of the segmentations through its end is its
+        probability times the sum up to its start, over the sum up to its end.
+        """
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        table, sums = padded(words, int(lengths.max())), self.forward(words, every_byte=True)
+        through = np.zeros_like(sums)
+        through[lengths, np.arange(len(words))] = weights
         counts = np.zeros_like(self.probabilities)
-        for end, size, rows, pieces in reversed(places):
-            used = self.probabilities[pieces] * after[end, rows]
-            np.add.at(counts, pieces, used * sums[end - size, rows])
-            after[end - size, rows] += used
+        for start in range(len(sums) - 2, -1, -1):
+            for size, rows, pieces in self.tree.starting(table, np.flatnonzero(lengths > start), start):
+                share = self.probabilities[pieces] * np.exp(sums[start, rows] - sums[start + size, rows])
+                used = share * through[start + size, rows]
+                np.add.at(counts, pieces, used)
+                through[start, rows] += used
         return counts
 
 
-def fit(pieces: list[bytes], samples: dict[str, dict[bytes, int]]) -> PieceModel:
-    """Fit every language's piece probabilities to its word counts."""
-    fitted = []
-    for _, counted in sorted(samples.items()):
-        words, weights = list(counted), np.array([[n] for n in counted.values()], float)
-        own = np.full((len(pieces), 1), 1 / len(pieces))
-        for _ in range(ROUNDS):
-            counts = 0.01 + sum(PieceModel(pieces, [""], own).expected_counts(words[i:i + 5000], weights[i:i + 5000])
-                                for i in range(0, len(words), 5000))
-            own = counts / counts.sum()
-        fitted.append(own)
-    return PieceModel(pieces, sorted(samples), np.concatenate(fitted, axis=1) if fitted else np.zeros((len(pieces), 0)))
+def padded(words: list[bytes], width: int) -> np.ndarray:
+    """The words' bytes as rows of a table, filled up with zeros."""
+    return np.array(words, f"S{width}").view(np.uint8).reshape(len(words), width)
 
 
 class TextScorer:
@@ -128,10 +164,11 @@ class TextScorer:
     def learn(self, texts: list[list[bytes]]) -> None:
         if len(self.place) > REMEMBERED_WORDS:
             self.place, self.scores = {}, self.scores[:0]
-        new = sorted({w for words in texts for w in words} - self.place.keys(), key=len)
-        parts = [np.log(self.model.forward(new[i:i + 5000])[1]) for i in range(0, len(new), 5000)]
-        self.place.update(zip(new, range(len(self.place), len(self.place) + len(new))))
-        self.scores = np.concatenate([self.scores, *parts])
+        found = [self.scores]
+        for batch in in_batches({w for words in texts for w in words} - self.place.keys()):
+            found.append(self.model.forward(batch))
+            self.place.update(zip(batch, range(len(self.place), len(self.place) + len(batch))))
+        self.scores = np.concatenate(found)
 
     def score(self, words: list[bytes]) -> tuple[str, float]:
         total = self.scores[np.fromiter(map(self.place.__getitem__, words), np.int64, len(words))].sum(axis=0)
@@ -154,18 +191,41 @@ def word_counts(docs: DataFrame) -> DataFrame:
         F.sum("n").alias("n"))
 
 
+def piece_counts(words: DataFrame, model: PieceModel) -> DataFrame:
+    """(piece, language, n): how often the pieces are used in the counted words, by the model so far."""
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place = {lang: i for i, lang in enumerate(model.languages)}
+        total = np.zeros_like(model.probabilities)
+        for batch in batches:
+            weights: dict[bytes, np.ndarray] = {}
+            for lang, word, n in zip(*(batch[c].to_pylist() for c in ("lang", "word", "n"))):
+                weights.setdefault(word, np.zeros(len(place)))[place[lang]] += n
+            for part in in_batches(weights):
+                total += model.expected_counts(part, np.array([weights[word] for word in part]))
+        pieces, languages = total.nonzero()
+        yield pa.record_batch([pa.array(pieces, pa.int32()), pa.array(languages, pa.int32()), pa.array(total[pieces, languages])],
+                              names=["piece", "language", "n"])
+
+    return words.mapInArrow(counted, "piece int, language int, n double").groupBy("piece", "language").agg(F.sum("n").alias("n"))
+
+
 def learn_languages(labelled: DataFrame, pieces: list[bytes]) -> PieceModel:
     """Fit a model to a sample of documents with ``doc_id``, ``text`` and ``lang``."""
     usable = labelled.where("lang is not null and text is not null")
     sizes = usable.groupBy("lang").count()
+    languages = sorted(row.lang for row in sizes.select("lang").collect())
     draw = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30)) / float(1 << 30)
-    sample = usable.join(F.broadcast(sizes), "lang").where(draw * F.col("count") < SAMPLE_DOCS)
-    frequent = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
-    rows = word_counts(sample).withColumn("place", frequent).where(F.col("place") <= SAMPLE_WORDS).collect()
-    samples: dict[str, dict[bytes, int]] = {}
-    for row in rows:
-        samples.setdefault(row.lang, {})[bytes(row.word)] = row.n
-    return fit(pieces, samples)
+    model = PieceModel(pieces, languages)
+    if not languages:
+        return model
+    checkpoint_root(labelled.sparkSession)
+    words = word_counts(usable.join(sizes, "lang").where(draw * F.col("count") < SAMPLE_DOCS)).checkpoint()
+    for _ in range(ROUNDS):
+        used = piece_counts(words, model).toArrow()
+        counts = np.full_like(model.probabilities, 0.01)
+        counts[used["piece"].to_numpy(), used["language"].to_numpy()] += used["n"].to_numpy()
+        model.probabilities = counts / counts.sum(axis=0)
+    return model
 
 
 def identify(text: Column, model: PieceModel) -> Column:

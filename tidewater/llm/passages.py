@@ -20,9 +20,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from tidewater.functions.columns import free_name
+
 BLOCK_BYTES = 2 << 20
 #: Blocks per bucket.
 BLOCKS_PER_BUCKET = 6
@@ -34,12 +36,13 @@ _MULTIPLIER = 0x9E3779B97F4A7C15
 _PLACE = np.uint64((1 << 30) - 1)
 
 
-def in_blocks(docs: DataFrame) -> tuple[DataFrame, int]:
-    """The documents with a ``block`` column, and the number of buckets that suits their size."""
+def in_blocks(docs: DataFrame) -> tuple[GroupedData, int]:
+    """The documents grouped by block, and the number of buckets that suits their size."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = size // BLOCK_BYTES + 1
     block = F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(blocks)).cast("int")
-    return docs.withColumn("block", block), blocks // BLOCKS_PER_BUCKET + 1
+    name = free_name(docs, "block")
+    return docs.withColumn(name, block).groupBy(name), blocks // BLOCKS_PER_BUCKET + 1
 
 
 def gram_hashes(values: np.ndarray, size: int) -> np.ndarray:

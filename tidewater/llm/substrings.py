@@ -126,11 +126,15 @@ def window_masks(texts: list[bytes], first: dict[bytes, int], window: int) -> di
 
 
 def without_repeats(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
-    """The documents with ``kept`` (the remaining bytes) and ``removed`` (byte ranges) per row."""
-    blocked, buckets = passages.in_blocks(docs.withColumn("text", F.col("text").cast("binary")))
+    """The documents with ``kept`` (the remaining bytes) and ``removed`` (byte ranges) per row.
+
+    Columns that had these names before are replaced; all others stay.
+    """
+    added = StructType.fromDDL(RESULT)
+    docs = docs.drop(*added.names).withColumn("text", F.col("text").cast("binary"))
+    blocks, buckets = passages.in_blocks(docs)
     message, columns = passages.MESSAGE, docs.columns
-    names = StructType([f for f in blocked.schema if f.name in columns])
-    result = StructType(names.fields + StructType.fromDDL(RESULT).fields)
+    result = StructType(docs.schema.fields + added.fields)
 
     def ask_anchors(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
         return passages.ask_anchors(Block(block, window).runs, key[0].as_py(), buckets)
@@ -157,7 +161,6 @@ def without_repeats(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
         spans = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
         return table.select(columns).append_column("kept", pa.array(kept, pa.binary())).append_column("removed", pa.array(removed, spans))
 
-    blocks = blocked.groupBy("block")
     known = blocks.applyInArrow(ask_anchors, message).groupBy("bucket").applyInArrow(passages.answer_anchors, message)
     marked = blocks.cogroup(known.groupBy("block")).applyInArrow(ask_strings, message).groupBy("bucket").applyInArrow(answer, message)
     return blocks.cogroup(known.unionByName(marked).groupBy("block")).applyInArrow(cut, result)

@@ -123,11 +123,15 @@ def answer_edges(asked: pa.Table) -> pa.Table:
 
 
 def without_repeated_paths(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """The documents with word counts, the remaining words joined by spaces, and the repeated paths in them."""
-    blocked, buckets = passages.in_blocks(docs.withColumn("text", F.col("text").cast("binary")))
-    message, columns = passages.MESSAGE, docs.columns
+    """The documents with word counts, the remaining words joined by spaces, and the repeated paths in them.
+
+    Columns that had the names of these before are replaced; all others stay.
+    """
     added = StructType.fromDDL(RESULT)
-    result = StructType([f for f in blocked.schema if f.name in columns] + added.fields)
+    docs = docs.drop(*added.names).withColumn("text", F.col("text").cast("binary"))
+    blocks, buckets = passages.in_blocks(docs)
+    message, columns = passages.MESSAGE, docs.columns
+    result = StructType(docs.schema.fields + added.fields)
     types = pa.struct([("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept", pa.string()), (
         "paths", pa.list_(pa.struct([("start", pa.int32()), ("edges", pa.int32()), ("path", pa.int64())])))])
 
@@ -144,7 +148,6 @@ def without_repeated_paths(docs: DataFrame, window: int = WINDOW_WORDS) -> DataF
             out = out.append_column(name, values)
         return out
 
-    blocks = blocked.groupBy("block")
     known = blocks.applyInArrow(ask_anchors, message).groupBy("bucket").applyInArrow(passages.answer_anchors, message)
     counted = blocks.cogroup(known.groupBy("block")).applyInArrow(ask_edges, message).groupBy("bucket").applyInArrow(answer_edges, message)
     return blocks.cogroup(known.unionByName(counted).groupBy("block")).applyInArrow(cut, result)
