@@ -15,6 +15,7 @@ from functools import wraps
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.functions.columns import free_name
 from tidewater.llm import byte_bpe, contamination, language, simhash, substrings
 from tidewater.session import run_folder
 
@@ -35,9 +36,15 @@ def in_small_batches(stage: Stage) -> Stage:
     return bounded
 
 
-def _with_text(docs: DataFrame, text: Column, columns: list[str]) -> DataFrame:
-    """The documents with a new text and its length."""
-    return docs.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(*columns)
+def _packed(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text``, with all other columns in one, so that their names clash with no operator's."""
+    return docs.select("doc_id", "text", F.struct(*[c for c in docs.columns if c != "text"]).alias("others"))
+
+
+def _with_text(packed: DataFrame, text: Column, columns: list[str]) -> DataFrame:
+    """The documents, unpacked again, with a new text and its length."""
+    docs = packed.select(text.alias("text"), "others.*")
+    return docs.withColumn("n_chars", F.length("text").cast("long")).select(*columns)
 
 
 @in_small_batches
@@ -50,8 +57,9 @@ def known_languages(spark: SparkSession, docs: DataFrame, base_path: str) -> Dat
     model = language.learn_languages(docs, pieces)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = docs.withColumn("_language", language.identify(F.col("text"), model))
-    return found.where(F.col("_language.lang") != language.UNKNOWN).select(*docs.columns)
+    name = free_name(docs, "language")
+    found = docs.withColumn(name, language.identify(F.col("text"), model))
+    return found.where(F.col(f"{name}.lang") != language.UNKNOWN).select(*docs.columns)
 
 
 @in_small_batches
@@ -60,20 +68,20 @@ def one_of_each(spark: SparkSession, docs: DataFrame, base_path: str) -> DataFra
 
     Rows are told apart by doc_id and text, as a doc_id may be null or stand for several texts.
     """
-    key = {"_unnamed": F.col("doc_id").isNull(), "_id": F.coalesce("doc_id", F.lit(0)), "_text": F.xxhash64("text")}
-    rows = docs.withColumns(key)
-    groups = simhash.with_components(rows.select("text", "doc_id", *key)).groupBy("component")
-    first = groups.agg(F.min(F.struct(*key)).alias("first")).select("first.*")
-    return rows.join(first, list(key), "left_semi").dropDuplicates(list(key)).select(*docs.columns)
+    key = free_name(docs, "key")
+    rows = docs.withColumn(key, F.struct(F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("id"),
+                                         F.xxhash64("text").alias("text")))
+    groups = simhash.with_components(rows.select("text", "doc_id", key)).groupBy("component")
+    return rows.join(groups.agg(F.min(key).alias(key)), key, "left_semi").dropDuplicates([key]).select(*docs.columns)
 
 
 @in_small_batches
 def new_text(spark: SparkSession, docs: DataFrame, base_path: str) -> DataFrame:
     """Cut passages that an earlier document holds, with any character they cut in half.
 
-    Documents of which nothing is left go.
+    Documents of which nothing is left go, as do null and empty texts. Of rows that share a doc_id none counts as earlier.
     """
-    found = substrings.without_repeats(docs)
+    found = substrings.without_repeats(_packed(docs))
     whole = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
     text = F.when(F.size("removed") == 0, F.col("text").cast("string")).otherwise(whole)
     return _with_text(found, text, docs.columns).where("n_chars > 0")
@@ -81,14 +89,17 @@ def new_text(spark: SparkSession, docs: DataFrame, base_path: str) -> DataFrame:
 
 @in_small_batches
 def without_benchmarks(spark: SparkSession, docs: DataFrame, base_path: str) -> DataFrame:
-    """Cut passages of benchmark items."""
+    """Cut passages of benchmark items. Null texts and repeated rows stay."""
     items = spark.read.parquet(f"{base_path}/benchmark.parquet")
-    return _with_text(contamination.remove_items(docs, items), F.col("text"), docs.columns)
+    return _with_text(contamination.remove_items(_packed(docs), items), F.col("text"), docs.columns)
 
 
 @in_small_batches
 def tokens(spark: SparkSession, docs: DataFrame, base_path: str) -> DataFrame:
-    """Encode the remaining texts. Ids that don't decode to their text end the run with an error."""
+    """Encode the remaining texts, a null one to no ids. Ids that don't decode to their text end the run with an error.
+
+    Repeated rows each get their ids; columns other than doc_id go.
+    """
     ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANK_FILE))
     found = byte_bpe.token_round_trip(docs, ranks)
     same = F.col("decoded_sha256") == F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
