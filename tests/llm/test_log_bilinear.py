@@ -84,6 +84,19 @@ def test_long_texts_keep_their_context(monkeypatch):
     assert (contexts() == whole).all()
 
 
+def test_every_place_teaches(spark):
+    """A few texts are enough to learn which word follows which."""
+    texts = made_up_texts(1, 40)
+    chance = np.full(lm.OWN_CLASSES + lm.SHARED_CLASSES, 1 / (lm.OWN_CLASSES + lm.SHARED_CLASSES))
+    vectors = lm.Vectors(*(np.ones(shape, np.float32) for shape in (
+        (len(chance) + 1, lm.DIMENSIONS), (lm.CONTEXT, lm.DIMENSIONS), (len(chance) + lm.GROUPS, lm.DIMENSIONS), len(chance) + lm.GROUPS)))
+    parts = lm.stretches((((i,), (t or "").encode()) for i, t in enumerate(texts)), *lm.common_classes([b"two", lm.END]))
+    assert lm.train_on(parts, vectors, chance, np.random.default_rng(0)) == sum(len(tokens(t)) for t in texts)
+    learnt = lm.learn(spark.createDataFrame([(t,) for t in texts], "text string").repartition(2))
+    found = lm.score_texts(spark.createDataFrame(list(enumerate(made_up_texts(2, 50))), "doc_id int, text string"), learnt).collect()
+    assert sum(r.score for r in found) > 0.8 * sum(r.base_score for r in found)
+
+
 def test_nothing_learnt(spark):
     model = lm.learn(spark.createDataFrame([], "text string"))
     found = lm.score_texts(spark.createDataFrame([(1, "a b"), (2, None)], "doc_id int, text string"), model).collect()

@@ -6,9 +6,9 @@ made probabilities, tell the class of the next word. The most frequent words are
 share classes by their last letters and divide their class's probability by their counts. So the
 probabilities over all words add up to one, and every word of the training texts has its own.
 
-Word counts cover all training texts. The vectors are fitted by noise-contrastive estimation: in
-each round every task starts from the same vectors, trains on one place in ``STRIDE`` of its texts,
-and the tasks' results are averaged.
+Word counts cover all training texts. The vectors are fitted by noise-contrastive estimation to every
+place of every text: the texts are dealt to ``ROUNDS`` by their hash, in each round every task starts from
+the same vectors and trains on its texts of that round, and the tasks' results are averaged.
 
 A token is a run of characters other than ASCII white space, A-Z lower-cased; a last token ends the text.
 Null texts are empty. An unseen word counts as 0.1 occurrences, shared by all unseen words of its class.
@@ -41,12 +41,11 @@ OWN_CLASSES, SHARED_CLASSES = 384, 128
 GROUPS = 32
 CONTEXT = 5
 DIMENSIONS = 16
-STRIDE = 16
 ROUNDS = 2
 NOISE = 64
 RATE = 0.2
 #: Places that a training step and a matrix product take at once.
-STEP, BATCH = 512, 16384
+STEP, BATCH = 1024, 16384
 #: Most words whose counts every task holds; only the occurrences of others are joined to theirs.
 COMMON_WORDS = 1 << 17
 #: Longer words are known by a digest, which bounds what tasks hold.
@@ -177,39 +176,67 @@ def context_classes(classes: np.ndarray, begins: np.ndarray, at: np.ndarray) ->
 
 
 def add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    order = np.argsort(rows, kind="stable")
-    starts = np.flatnonzero(np.diff(rows[order], prepend=-1))
-    table[rows[order][starts]] += np.add.reduceat(values[order], starts)
+    order = np.argsort(rows.astype(np.uint16), kind="stable")
+    rows = rows[order]
+    starts = np.flatnonzero(np.diff(rows, prepend=-1))
+    table[rows[starts]] += np.add.reduceat(values.take(order, axis=0), starts)
 
 
-def train_step(vectors: Vectors, squares: list[np.ndarray], chance: np.ndarray, classes: np.ndarray, context: np.ndarray,
+def train_step(vectors: Vectors, squares: list[np.ndarray], chance: np.ndarray, classes: np.ndarray, before: np.ndarray,
                draw: np.random.Generator) -> None:
-    """Change the vectors by one step of noise-contrastive estimation on a batch of places.
+    """Change the vectors by one step of noise-contrastive estimation on places that follow one another.
 
-    Every place's class is told from ``NOISE`` classes drawn by their frequency, which the batch
-    shares, and its group likewise from groups.
+    ``classes`` are those of the ``CONTEXT`` words before the first place, then of the places; ``before``
+    tells how many words of its own text precede each place. Every place's class is told from ``NOISE``
+    classes drawn by their frequency, which the step shares, and its group likewise from groups.
     """
-    before = vectors.inputs[context]
-    hidden = np.einsum("cbd,cd->bd", before, vectors.distances)
+    own, size = classes[CONTEXT:], len(chance)
+    words, start = vectors.inputs.take(classes, axis=0), vectors.inputs[size]
+    shifts = [slice(CONTEXT - c, len(classes) - c) for c in range(1, CONTEXT + 1)]
+    outside = [np.flatnonzero(before < c) for c in range(1, CONTEXT + 1)]
+    hidden = np.zeros((len(own), DIMENSIONS), np.float32)
+    for weights, shift, beyond in zip(vectors.distances, shifts, outside):
+        seen = words[shift] * weights
+        seen[beyond] = start * weights
+        hidden += seen
     steps, to_hidden = Vectors(*map(np.zeros_like, vectors)), np.zeros_like(hidden)
-    grouped = np.bincount(np.arange(len(chance)) % GROUPS, chance)
-    for first, odds, own in ((0, chance, classes), (len(chance), grouped, classes % GROUPS)):
+    grouped = np.bincount(np.arange(size) % GROUPS, chance)
+    for first, odds, real in ((0, chance, own), (size, grouped, own % GROUPS)):
         noise = draw.choice(len(odds), NOISE, p=odds)
-        log_noise = np.log(NOISE * odds + 1e-30).astype(np.float32)
-        real = (hidden * vectors.outputs[first + own]).sum(axis=1) + vectors.bias[first + own] - log_noise[own]
-        false = hidden @ vectors.outputs[first + noise].T + vectors.bias[first + noise] - log_noise[noise]
-        up, down = 1 / (1 + np.exp(real)), -1 / (1 + np.exp(-false))
-        to_hidden += up[:, None] * vectors.outputs[first + own] + down @ vectors.outputs[first + noise]
-        rows = first + np.concatenate([own, noise])
-        add_rows(steps.outputs, rows, np.concatenate([up[:, None] * hidden, down.T @ hidden]))
-        add_rows(steps.bias, rows, np.concatenate([up, down.sum(axis=0)]))
-    add_rows(steps.inputs, context.ravel(), (to_hidden * vectors.distances[:, None]).reshape(-1, DIMENSIONS))
-    steps.distances[:] = np.einsum("cbd,bd->cd", before, to_hidden)
+        bias = vectors.bias[first:first + len(odds)] - np.log(NOISE * odds + 1e-30).astype(np.float32)
+        of_real, of_noise = vectors.outputs.take(first + real, axis=0), vectors.outputs[first + noise]
+        up = 1 / (1 + np.exp(np.einsum("bd,bd->b", hidden, of_real) + bias[real]))
+        down = -1 / (1 + np.exp(-(hidden @ of_noise.T + bias[noise])))
+        to_hidden += up[:, None] * of_real + down @ of_noise
+        for rows, pull, push in ((real, up, up[:, None] * hidden), (noise, down.sum(axis=0), down.T @ hidden)):
+            add_rows(steps.outputs, first + rows, push)
+            add_rows(steps.bias, first + rows, pull)
+    to_words = np.zeros_like(words)
+    for weights, step, shift, beyond in zip(vectors.distances, steps.distances, shifts, outside):
+        to_start = to_hidden[beyond].sum(axis=0)
+        steps.inputs[size] += to_start * weights
+        within = to_hidden.copy()
+        within[beyond] = 0
+        step[:] = np.einsum("bd,bd->d", words[shift], within) + start * to_start
+        to_words[shift] += within * weights
+    add_rows(steps.inputs, classes, to_words)
     for weights, square, step in zip(vectors, squares, steps):
         square += step * step
         weights += RATE * step / np.sqrt(square + 1e-6)
 
 
+def train_on(parts: Iterator[Stretch], vectors: Vectors, chance: np.ndarray, draw: np.random.Generator) -> int:
+    """Fit the vectors to every place of the stretches; returns the number of places."""
+    squares, places = [np.zeros_like(v) for v in vectors], 0
+    for part in parts:
+        classes = np.concatenate([np.zeros(CONTEXT, np.int64), part.classes])
+        before = np.arange(len(part.classes)) - part.begins
+        for at in range(part.carried, len(part.classes), STEP):
+            train_step(vectors, squares, chance, classes[at:at + STEP + CONTEXT], before[at:at + STEP], draw)
+        places += len(part.classes) - part.carried
+    return places
+
+
 def log_share(scores: np.ndarray, own: np.ndarray) -> np.ndarray:
     """Log-probability of one row per column, the rows' scores being made probabilities."""
     scores -= scores.max(axis=0)
@@ -240,7 +267,7 @@ def common_classes(common: list[bytes]) -> tuple[dict[bytes, int], np.ndarray]:
 
 
 def train_vectors(texts: DataFrame, common: list[bytes], class_weights: np.ndarray) -> Vectors:
-    """Fit the vectors to all texts, ``ROUNDS`` times from the average of what the tasks have learnt."""
+    """Fit the vectors to all texts, each in one of ``ROUNDS`` that start from the average of what the tasks have learnt."""
     size, draw = len(class_weights), np.random.default_rng(0)
     chance = class_weights / class_weights.sum()
     bias = np.log(np.concatenate([chance, np.bincount(np.arange(size) % GROUPS, chance)]) + 1e-30)
@@ -249,18 +276,13 @@ def train_vectors(texts: DataFrame, common: list[bytes], class_weights: np.ndarr
     words = texts.sparkSession.sparkContext.broadcast(common)
     for turn in range(ROUNDS):
         def trained(batches: Iterator[pa.RecordBatch], start: Vectors = vectors, turn: int = turn) -> Iterator[pa.RecordBatch]:
-            own, squares = Vectors(*(v.copy() for v in start)), [np.zeros_like(v) for v in start]
-            random, places = np.random.default_rng((turn, TaskContext.get().partitionId())), 0
+            own, draw = Vectors(*(v.copy() for v in start)), np.random.default_rng((turn, TaskContext.get().partitionId()))
             rows = ((None, text.as_py()) for batch in batches for text in batch.column(0))
-            for part in stretches(rows, *common_classes(words.value)):
-                at = np.arange(part.carried + random.integers(STRIDE), len(part.classes), STRIDE)
-                for some in np.split(at, range(STEP, len(at), STEP)) if len(at) else ():
-                    train_step(own, squares, chance, part.classes[some], context_classes(part.classes, part.begins, some), random)
-                places += len(at)
+            places = train_on(stretches(rows, *common_classes(words.value)), own, chance, draw)
             flat = np.concatenate([v.ravel() for v in own]).astype(np.float64) * places
             yield pa.record_batch([pa.array([places]), pa.array([flat], pa.list_(pa.float64()))], ["places", "weights"])
 
-        learnt = texts.mapInArrow(trained, "places bigint, weights array<double>").where("places > 0")
+        learnt = texts.where(F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == turn).mapInArrow(trained, "places bigint, weights array<double>").where("places > 0")
         mean = (learnt.select("places", F.posexplode("weights").alias("i", "weight")).groupBy("i")
                 .agg((F.sum("weight") / F.sum("places")).alias("mean")).orderBy("i").toArrow()["mean"].to_numpy().astype(np.float32))
         if len(mean):
