@@ -108,6 +108,22 @@ def test_redeliveries_by_day(spark):
     assert found == [(1, 1, 1, []), (1, 3, 1, ["device_id"]), (1, 3, 1, ["device_id"])]
 
 
+def test_filters_of_days_stay_small(spark):
+    """A day's filter has no more rows than the day has messages, nor than there are segments, and still finds every one of them."""
+    path, ids = folder(), spark.range(200_000).withColumnRenamed("id", "log_id")
+    empty = spark.createDataFrame([], SCHEMAS["app_log"])
+    at = lambda day: F.lit(f"2026-03-0{day} 01:00:00").cast("timestamp").alias("recv_ts")
+    log = empty.unionByName(ids.select("log_id", at(1)).union(ids.where("log_id < 5").select("log_id", at(2))), allowMissingColumns=True)
+    log.withColumn("day", F.to_date("recv_ts")).write.partitionBy("day").parquet(f"{path}/log")
+    audit = redelivery.RedeliveryAudit(spark, f"{path}/log", path)
+    audit.add_day("2026-03-01", first_day=True)
+    audit.add_day("2026-03-02")
+    rows = [spark.read.parquet(f"{path}/filters/day=2026-03-0{day}").count() for day in (1, 2)]
+    assert rows[0] <= 1 << 16 and rows[1] <= 5
+    assert sorted(r.log_id for r in audit.redeliveries().collect()) == [0, 1, 2, 3, 4]
+    assert audit.earlier_days(ids, "2026-03-02").count() == 200_000
+
+
 def test_redeliveries_of_a_whole_log(spark, sf0001):
     assert_matches(redelivery.log_redelivery_audit(spark, sf0001), sf0001, redelivery.LOG_REDELIVERY_AUDIT_SQL)
 

@@ -1,8 +1,8 @@
 """Messages that were delivered before, found as each day's log arrives.
 
-Every day leaves a Bloom filter of its message ids. A new day's ids are first looked up in all earlier
-filters together, then those few that pass in each day's own, and only days that may hold one of
-them are read. A filter can name a day in vain but never misses one, so the result is exact.
+Every day leaves a filter: the hashes of its message ids, packed by segment. A new day's filter is
+compared with all earlier ones, and only days that share a hash with it are read. A filter can name a
+day in vain but never misses one, so the result is exact.
 """
 
 from __future__ import annotations
@@ -16,22 +16,27 @@ from tidewater.session import run_folder
 from tidewater.sources.files import replace_partition, write_partitioned
 from tidewater.sources.tables import SCHEMAS, ShopTables
 
-#: Size of a day's filter in bits, and bits that each id sets: of 10 million ids a day, one in 2,500 passes in vain.
-FILTER_BITS = 1 << 28
-HASHES = 4
+#: Bits of an id's hash that tell its segment; its mark is 32 further ones. With 5 million ids a day, one id in 50 million
+#: names another day in vain.
+SEGMENT_BITS = 16
 
 LOG_COLUMNS = [c.split()[0] for c in SCHEMAS["app_log"].split(", ")]
 COMPARED = [c for c in LOG_COLUMNS if c not in ("log_id", "recv_ts")]
-FILTER_SCHEMA = "word BIGINT, bits BIGINT, day DATE"
+FILTER_SCHEMA = "segment INT, marks ARRAY<INT>, day DATE"
 AUDIT_SCHEMA = ("log_id BIGINT, device_id STRING, app_version STRING, recv_ts TIMESTAMP, first_recv_ts TIMESTAMP, "
                 "changed_columns ARRAY<STRING>, day DATE")
 
 
-def filter_places(ids: DataFrame) -> DataFrame:
-    """The words of a filter, and the bits in them, that each ``log_id`` sets."""
-    places = F.array(*[F.pmod(F.xxhash64("log_id", F.lit(i)), F.lit(FILTER_BITS)) for i in range(HASHES)])
-    return ids.select("log_id", F.explode(places).alias("place")).select(
-        "log_id", F.shiftright("place", 6).alias("word"), F.expr("shiftleft(1L, cast(place & 63 as int))").alias("bit"))
+def marked(ids: DataFrame) -> DataFrame:
+    """Each ``log_id`` with its segment of a filter and its mark there."""
+    code = F.xxhash64("log_id")
+    mark = code.bitwiseAND(F.lit((1 << 32) - 1)) - F.lit(1 << 31)
+    return ids.select("log_id", F.shiftrightunsigned(code, 64 - SEGMENT_BITS).cast("int").alias("segment"), mark.cast("int").alias("mark"))
+
+
+def packed(ids: DataFrame) -> DataFrame:
+    """The filter of the ids: a row per segment with all its marks."""
+    return marked(ids).groupBy("segment").agg(F.collect_set("mark").alias("marks"))
 
 
 class RedeliveryAudit:
@@ -43,43 +48,57 @@ class RedeliveryAudit:
     def log(self) -> DataFrame:
         return self.spark.read.schema(f"{SCHEMAS['app_log']}, day DATE").parquet(self.log_path)
 
-    def passing(self, ids: DataFrame, filters: DataFrame, *by: str) -> DataFrame:
-        """The ids all of whose bits are set, in the filters merged over all columns but ``by``."""
-        merged = filters.groupBy("word", *by).agg(F.bit_or("bits").alias("bits"))
-        hit = F.col("bits").bitwiseAND(F.col("bit")) != 0
-        return (filter_places(ids).join(merged, "word").where(hit).groupBy("log_id", *by).count()
-                .where(F.col("count") == HASHES).drop("count"))
+    def filters(self) -> DataFrame:
+        return self.spark.read.schema(FILTER_SCHEMA).parquet(f"{self.folder}/filters")
+
+    def shared_marks(self, asked: DataFrame, day: str) -> DataFrame:
+        """(segment, mark, day) of the marks in the filter ``asked`` that days before ``day`` have as well."""
+        earlier = self.filters().where(F.col("day") < F.lit(day).cast("date"))
+        both = F.array_intersect("marks", "asked")
+        return earlier.join(asked.select("segment", F.col("marks").alias("asked")), "segment").select("segment", F.explode(both).alias("mark"), "day")
 
     def earlier_days(self, ids: DataFrame, day: str) -> DataFrame:
         """(log_id, day) of the days before ``day`` that may hold one of the ids."""
-        filters = self.spark.read.schema(FILTER_SCHEMA).parquet(f"{self.folder}/filters").where(F.col("day") < F.lit(day).cast("date"))
-        return self.passing(self.passing(ids, filters), filters, "day")
+        return marked(ids).join(self.shared_marks(packed(ids), day), ["segment", "mark"]).select("log_id", "day")
 
     def add_day(self, day: str, first_day: bool = False) -> None:
-        """Find the redeliveries among the rows that arrived on ``day``; doing so again changes nothing."""
-        rows = self.log().where(F.col("day") == F.lit(day).cast("date")).drop("day")
-        ids = rows.groupBy("log_id").count()
-        bits = filter_places(ids).groupBy("word").agg(F.bit_or("bit").alias("bits"))
-        replace_partition(bits.withColumn("day", F.lit(day)), f"{self.folder}/filters", "day", day)
-        found = None if first_day else self.earlier_days(ids.select("log_id"), day).persist()
-        days = [row.day for row in found.select("day").distinct().collect()] if found else []
+        """Find the redeliveries among the rows that arrived on ``day``; doing so again changes nothing.
+
+        What few ids come back is cached before it meets a log, so that Spark knows its size and need not shuffle the log.
+        """
+        today = F.col("day") == F.lit(day).cast("date")
+        rows = self.log().where(today).drop("day")
+        ids = rows.groupBy("log_id").count().persist()
+        replace_partition(packed(ids).withColumn("day", F.lit(day)), f"{self.folder}/filters", "day", day)
+        kept = [ids]
+        days = []
+        if not first_day:
+            asked = self.spark.read.schema("segment INT, marks ARRAY<INT>").parquet(f"{self.folder}/filters/day={day}")
+            shared = self.shared_marks(asked, day).persist()
+            kept.append(shared)
+            days = [row.day for row in shared.select("day").distinct().collect()]
         order: list[Column | str] = ["recv_ts", *COMPARED]
-        repeated = ids.where("count > 1").select("log_id")
+        again = ids.where("count > 1").select("log_id")
         if days:
+            found = marked(ids).join(shared, ["segment", "mark"], "left_semi").select("log_id").persist()
+            found.count()
             old = self.log().where(F.col("day").isin(days)).drop("day").join(found, "log_id", "left_semi")
-            old = first_per_key(old, ["log_id"], order).withColumn("old", F.lit(True))
-            again = rows.join(repeated.unionByName(old.select("log_id")).distinct(), "log_id", "left_semi")
-            copies = again.withColumn("old", F.lit(False)).unionByName(old)
-        else:
-            copies = rows.join(repeated, "log_id", "left_semi").withColumn("old", F.lit(False))
+            old = first_per_key(old, ["log_id"], order).withColumn("old", F.lit(True)).persist()
+            again = again.unionByName(old.select("log_id")).distinct()
+            kept += [found, old]
+        again = again.persist()
+        again.count()
+        copies = rows.join(again, "log_id", "left_semi").withColumn("old", F.lit(False))
+        if days:
+            copies = copies.unionByName(old)
         window = Window.partitionBy("log_id").orderBy(F.desc("old"), *order)
         told = copies.withColumns({"first": F.first(F.struct(*LOG_COLUMNS)).over(window), "place": F.row_number().over(window)})
         changed = F.filter(F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"first.{c}")), F.lit(c)) for c in COMPARED]), lambda c: c.isNotNull())
         result = told.where("place > 1").select("log_id", "device_id", "app_version", "recv_ts", F.col("first.recv_ts").alias("first_recv_ts"),
                                                 changed.alias("changed_columns"), F.lit(day).alias("day"))
         replace_partition(result, f"{self.folder}/redeliveries", "day", day)
-        if found:
-            found.unpersist()
+        for frame in [again, *reversed(kept)]:
+            frame.unpersist()
 
     def redeliveries(self) -> DataFrame:
         return self.spark.read.schema(AUDIT_SCHEMA).parquet(f"{self.folder}/redeliveries").drop("day")
