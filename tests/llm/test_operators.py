@@ -367,3 +367,18 @@ def test_one_row_of_each_group_stays(spark):
     rows = [(1, a), (2, a), (2, b), (3, c), (3, d), (3, d), (None, a), (None, b), (4, c)]
     kept = corpus_pipeline.one_of_each(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), "")
     assert sorted(map(tuple, kept.collect())) == sorted([(1, a), (2, b), (3, c), (3, d)])
+
+
+def test_runs_do_not_depend_on_pieces(monkeypatch):
+    """Windows that are looked at in many pieces have the same runs and anchors as in one."""
+    draw = np.random.default_rng(7)
+    bounds = np.cumsum([0, 0, 49, 50, 700, 3, 51, 2000])
+    values = draw.integers(1, 5, bounds[-1]).astype(np.uint64)
+    found = []
+    for piece in (1, 64, 1 << 14):
+        monkeypatch.setattr(passages, "PIECE", piece)
+        runs = passages.anchored_runs(values, bounds, 50, 20)
+        found.append([a.tolist() for a in (runs.first, runs.last, runs.anchor, runs.grams)])
+    assert found[0] == found[1] == found[2]
+    covered = passages.run_windows(runs.first, runs.last)
+    assert covered.tolist() == [at for a, b in zip(bounds[:-1], bounds[1:]) for at in range(a, b - 49)]

@@ -30,6 +30,8 @@ BLOCK_BYTES = 2 << 20
 BLOCKS_PER_BUCKET = 6
 #: An anchor with more different runs than this, not counting one per block, is crowded.
 CROWD_RUNS = 4096
+#: Values whose windows are looked at together.
+PIECE = 1 << 14
 MESSAGE = "bucket int, block int, step int, data binary"
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
@@ -47,20 +49,29 @@ def in_blocks(docs: DataFrame) -> tuple[GroupedData, int]:
 
 def gram_hashes(values: np.ndarray, size: int) -> np.ndarray:
     """A well-mixed 64-bit hash of every ``size`` consecutive values, from hashes of 1, 2, 4... values."""
+    if len(values) < size:
+        return values[:0]
     hashes, length = values[:0], 0
     part, width = values, 1
-    while width <= size:
+    while True:
         factor = np.uint64(pow(_MULTIPLIER, width, 1 << 64))
         if size & width:
-            hashes = part if not length else hashes[:len(part) - length] * factor + part[length:]
+            if length:
+                hashes = hashes[:len(part) - length] * factor
+                hashes += part[length:]
+            else:
+                hashes = part
             length += width
-        part = part[:-width] * factor + part[width:] if len(part) > width else part[:0]
-        width *= 2
-        if len(values) < size:
-            return values[:0]
+        if 2 * width > size:
+            break
+        longer = part[:-width] * factor
+        longer += part[width:]
+        part, width = longer, 2 * width
     hashes = hashes[:len(values) - size + 1]
-    hashes = (hashes ^ hashes >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
-    return hashes ^ hashes >> np.uint64(29)
+    mixed = hashes >> np.uint64(32)
+    mixed ^= hashes
+    mixed *= np.uint64(0xD6E8FEB86659FD93)
+    return mixed ^ mixed >> np.uint64(29)
 
 
 @dataclass
@@ -83,25 +94,43 @@ class Runs:
 
 
 def anchored_runs(values: np.ndarray, bounds: np.ndarray, window: int, gram: int) -> Runs:
-    """The runs of all windows inside documents; document i holds values bounds[i] to bounds[i+1]."""
-    hashes = gram_hashes(values, gram)
-    least = (hashes & ~_PLACE) | np.arange(len(hashes), dtype=np.uint64)
-    size, width = 1, window - gram + 1
-    while size < width:
-        step = min(size, width - size)
-        least = np.minimum(least[:-step], least[step:]) if len(least) > step else least[:0]
-        size += step
+    """The runs of all windows inside documents; document i holds values bounds[i] to bounds[i+1].
+
+    The values are taken in pieces that fit a processor's cache.
+    """
     fits = np.diff(bounds) >= window
     inside = np.zeros(len(values) + 1, np.int8)
     np.add.at(inside, bounds[:-1][fits], 1)
     np.add.at(inside, bounds[1:][fits] - window + 1, -1)
-    starts = np.flatnonzero(np.cumsum(inside, dtype=np.int8)[:len(least)])
-    places = (least[starts] & _PLACE).astype(np.int64)
-    new = np.flatnonzero(np.diff(places, prepend=-1))
+    inside = np.cumsum(inside, dtype=np.int8).view(bool)
+    hashes = np.zeros(max(0, len(values) - gram + 1), np.uint64)
+    none = np.zeros(0, np.int64)
+    firsts, lasts, places, start, place = [none], [none], [none], -1, -1
+    for a in range(0, len(values) - window + 1, PIECE):
+        own = gram_hashes(values[a:a + PIECE + window - 1], gram)
+        hashes[a:a + len(own)] = own
+        least = own & ~_PLACE
+        least |= np.arange(len(own), dtype=np.uint64)
+        size, width = 1, window - gram + 1
+        while size < width:
+            step = min(size, width - size)
+            least = np.minimum(least[:-step], least[step:])
+            size += step
+        starts = np.flatnonzero(inside[a:a + len(least)])
+        if len(starts):
+            found = (least[starts] & _PLACE).astype(np.int64) + a
+            new = np.flatnonzero(np.append(found[0] != place, found[1:] != found[:-1]))
+            starts += a
+            firsts.append(starts[new])
+            lasts.append(np.append(start, starts)[new])
+            places.append(found[new])
+            start, place = starts[-1], found[-1]
+    first = np.concatenate(firsts)
+    # Each run's last window comes before the next run's first.
+    last = np.append(np.concatenate(lasts)[1:], start)[:len(first)]
     # Smallest hashes crowd at the low end; one more product spreads them over all buckets.
-    anchors = hashes[places[new]] * np.uint64(_MULTIPLIER)
-    return Runs(starts[new], starts[np.append(new[1:], len(starts))[:len(new)] - 1], anchors, hashes,
-                [*range(0, window - gram, gram), window - gram])
+    anchors = hashes[np.concatenate(places)] * np.uint64(_MULTIPLIER)
+    return Runs(first, last, anchors, hashes, [*range(0, window - gram, gram), window - gram])
 
 
 def buckets_of(anchors: np.ndarray, buckets: int) -> np.ndarray:
