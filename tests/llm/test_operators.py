@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tidewater.llm import byte_bpe, chat, contamination, language, nearest, passages, quality_rules, simhash, substrings, warc, word_paths
+from tidewater.llm import byte_bpe, chat, contamination, language, nearest, passages, quality_rules, run_index, simhash, substrings, warc, word_paths
 from tidewater.session import run_folder
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
@@ -382,3 +382,26 @@ def test_runs_do_not_depend_on_pieces(monkeypatch):
     assert found[0] == found[1] == found[2]
     covered = passages.run_windows(runs.first, runs.last)
     assert covered.tolist() == [at for a, b in zip(bounds[:-1], bounds[1:]) for at in range(a, b - 49)]
+
+
+def test_only_tied_suffixes_are_sorted_again(monkeypatch):
+    """Two made-up documents share a passage. The strings of its neighbouring anchors overlap, so ties last for up to a string."""
+    draw, sizes, order = random.Random(8), [], run_index.RunLengthIndex._order
+    monkeypatch.setattr(run_index.RunLengthIndex, "_order", staticmethod(lambda key: sizes.append(len(key)) or order(key)))
+    passage, *others = ("".join(draw.choices("abcdefgh ", k=k)).encode() for k in (4000, 300, 300, 49))
+    texts = [others[0] + passage, passage + others[1], others[2]]
+    block = substrings.Block(pa.table({"doc_id": [1, 2, 3], "text": texts}), 50)
+    known = passages.answer_anchors(passages.ask_anchors(block.runs, 0, 1))
+    answers = substrings.answer_strings(block.ask(known, 0, 1), 50)
+    assert sizes == sorted(sizes, reverse=True) and sizes[-1] < sizes[0] / 100
+    gone = block.removed(pa.concat_tables([known, answers]), 1)
+    assert np.flatnonzero(gone).tolist() == list(range(4300, 8300))
+
+
+def test_blocks_without_repeated_strings_ask_nothing():
+    """A made-up text that repeats nothing, and no text at all."""
+    for texts in ([bytes(range(32, 127))], [b""], []):
+        block = substrings.Block(pa.table({"doc_id": pa.array(range(len(texts)), pa.int64()), "text": pa.array(texts, pa.binary())}), 50)
+        known = passages.answer_anchors(passages.ask_anchors(block.runs, 0, 1)) if texts and texts[0] else passages.messages(0, 0, [], [])
+        assert block.ask(known, 0, 1).num_rows == 0
+        assert not block.removed(known, 1).any()

@@ -3,11 +3,19 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 
 #: Two suffixes differ within this many bytes, as strings are distinct and shorter than half of it.
 _LONGEST = 200
 
 
+def end_to_end(strings: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all strings in one array, and the bounds of the strings in it."""
+    _, offsets, data = strings.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(strings) + 1, 8 * strings.offset)
+    return np.frombuffer(data or b"", np.uint8)[bounds[0]:bounds[-1]], bounds - bounds[0]
+
+
 class RunLengthIndex:
     """The run-compressed Burrows-Wheeler transform of distinct UTF-8 strings of under 128 bytes.
 
@@ -15,74 +23,83 @@ class RunLengthIndex:
     windows their smallest owner. Owners are integers given per string.
     """
 
-    def __init__(self, strings: list[bytes], owners: np.ndarray, window: int):
+    def __init__(self, strings: pa.LargeBinaryArray, owners: np.ndarray, window: int):
         self.window = window
-        # No UTF-8 text holds 0xFF, which becomes 0 here and so sorts before all other bytes.
-        self.text = np.frombuffer(b"\xff".join(strings) + b"\xff" * (window + 8), np.uint8) + np.uint8(1)
-        n = len(self.text) - window - 7
+        data, bounds = end_to_end(strings)
+        lengths = np.diff(bounds) + 1
+        n = len(data) + len(strings)
+        # No UTF-8 text holds 0xFF, so no byte becomes 0; that ends a string and sorts before all bytes.
+        inside = np.ones(n, bool)
+        inside[bounds[1:] + np.arange(len(strings))] = False
+        self.text = np.zeros(n + window + 7, np.uint8)
+        self.text[:n][inside] = data + np.uint8(1)
+        self.ahead = np.lib.stride_tricks.sliding_window_view(self.text, window)
         order, windows = self._sorted(n)
         before = self.text[order - 1]
         before[order == 0] = 0
         self.starts = np.flatnonzero(np.diff(before, prepend=before[0] ^ 1))
         ends = self.ends = np.append(self.starts[1:], n)
-        self.letters = before[self.starts].astype(np.int64)
+        letters = before[self.starts]
+        self.letters = letters.astype(np.int64)
         self.sampled = order[self.starts], order[ends - 1]
         self.row_runs = np.repeat(np.arange(len(ends), dtype=np.int32), ends - self.starts)
-        by_letter = np.argsort(self.letters, kind="stable")
-        lengths = (ends - self.starts)[by_letter]
+        by_letter = np.argsort(letters, kind="stable")
+        sizes = (ends - self.starts)[by_letter]
         self.mapped = np.empty_like(self.starts)
-        self.mapped[by_letter] = np.cumsum(lengths) - lengths
+        self.mapped[by_letter] = np.cumsum(sizes) - sizes
         self.lettered = self.letters[by_letter] * len(by_letter) + by_letter
-        lengths = np.fromiter(map(len, strings), np.int64, len(strings)) + 1
         windows = windows[order]
         sets = np.flatnonzero(np.append(True, windows[1:] != windows[:-1]))
-        smallest = np.minimum.reduceat(np.repeat(owners, lengths)[:n][order], sets)
+        smallest = np.minimum.reduceat(np.repeat(owners, lengths)[order], sets)
         self.row_owners = np.repeat(smallest, np.diff(sets, append=n))
 
     def _sorted(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        """The suffixes in order, and per position a number that equal windows share."""
+        """The suffixes in order, and per position a number that equal windows share.
+
+        Suffixes are sorted by twice as many bytes each time, and only those that are still tied.
+        """
         codes = np.cumsum(np.bincount(self.text, minlength=256) > 0, dtype=np.uint64)
         coded, width = codes[self.text], int(codes[-1]).bit_length()
+        bits = np.uint64(n.bit_length())
         size, windows = min(8, (64 - n.bit_length()) // width), None
         key = np.zeros(n, np.uint64)
         for i in range(size):
             key = key << np.uint64(width) | coded[i:n + i]
+        order, tied = np.arange(n), np.arange(n)
+        # A suffix ranks as the first row of those it is tied with, from 1; there is nothing behind the last one.
+        rank = np.zeros(n + _LONGEST, np.uint64)
         while True:
-            order = self._order(key)
-            ordered = key[order]
-            rank = np.empty(n, np.uint64)
-            rank[order] = np.cumsum(np.concatenate(([1], ordered[1:] != ordered[:-1])), dtype=np.uint64)
-            distinct = rank[order[-1]] == n
-            if windows is None and (distinct or 2 * size >= self.window):
-                windows = rank if distinct else self._joined(rank, self.window - size)
-            if distinct or size >= _LONGEST:
+            places, key = self._order(key)
+            places = order[tied][places]
+            order[tied] = places
+            first = np.append(True, key[1:] != key[:-1])
+            rank[places] = np.repeat(tied[first] + 1, np.diff(np.flatnonzero(first), append=len(key)))
+            tied = tied[~(first & np.append(first[1:], True))]
+            if windows is None and (2 * size >= self.window or not len(tied)):
+                beyond = self.window - size
+                windows = rank[:n] << bits | rank[beyond:n + beyond]
+            if not len(tied) or size >= _LONGEST:
                 return order, windows
-            key = self._joined(rank, size)
+            places = order[tied]
+            key = rank[places] << bits | rank[places + size]
             size *= 2
 
     @staticmethod
-    def _order(key: np.ndarray) -> np.ndarray:
-        """The places of sorted keys; places sort along in the keys' free bits where these suffice."""
+    def _order(key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places of sorted keys, and these; places sort along in the keys' free bits where these suffice."""
         bits = np.uint64(len(key).bit_length())
         if key.max() >> (np.uint64(64) - bits):
-            return np.argsort(key)
+            places = np.argsort(key)
+            return places, key[places]
         placed = np.sort(key << bits | np.arange(len(key), dtype=np.uint64))
-        return (placed & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
-
-    @staticmethod
-    def _joined(rank: np.ndarray, ahead: int) -> np.ndarray:
-        """Each position's rank together with the one ``ahead`` places on."""
-        key = rank << np.uint64(len(rank).bit_length())
-        key[:-ahead] |= rank[ahead:]
-        return key
+        return (placed & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64), placed >> bits
 
     def _common(self, a: np.ndarray, b: np.ndarray, most: np.ndarray) -> np.ndarray:
         """How many bytes from the text positions a and b on are equal, ``most`` at most."""
-        ahead = np.arange(self.window)
-        differ = self.text[a[:, None] + ahead] != self.text[b[:, None] + ahead]
+        differ = self.ahead[a] != self.ahead[b]
         return np.minimum(np.where(differ.any(axis=1), differ.argmax(axis=1), self.window), most)
 
-    def window_owners(self, strings: list[bytes]) -> np.ndarray:
+    def window_owners(self, strings: pa.LargeBinaryArray) -> np.ndarray:
         """A row per string with, for each of its windows, the smallest owner of an equal one in the index.
 
         Windows that the index lacks, and places past a string's last window, hold the largest integer.
@@ -92,17 +109,18 @@ class RunLengthIndex:
         right one are tried, and the one with the longer common text is followed from there.
         That gives the matching statistics: the longest match from every byte on, up to a window.
         """
-        lengths = np.fromiter(map(len, strings), np.int64, len(strings))
+        data, bounds = end_to_end(strings)
+        lengths = np.diff(bounds)
         order = np.argsort(-lengths, kind="stable")
         width, runs = int(lengths.max()), len(self.starts)
-        table = np.array([strings[i] for i in order], f"S{width}").view(np.uint8).reshape(-1, width)
+        begin = bounds[order]
         active = np.searchsorted(-lengths[order], -np.arange(width), side="left")
         row, place, length = (np.zeros(len(strings), np.int64) for _ in range(3))
         place += self.sampled[0][0]
         found = np.full((len(strings), max(1, width - self.window + 1)), np.iinfo(np.int64).max)
         for at in range(width - 1, -1, -1):
             k = active[at]
-            letter = table[:k, at].astype(np.int64) + 1
+            letter = data[begin[:k] + at].astype(np.int64) + 1
             run = self.row_runs[row[:k]]
             i = np.flatnonzero(self.letters[run] != letter)
             if len(i):

@@ -13,6 +13,8 @@ an empty result. Further columns pass through, unless they bear the name of a re
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidewater.llm import passages
-from tidewater.llm.run_index import RunLengthIndex
+from tidewater.llm.run_index import RunLengthIndex, end_to_end
 
 WINDOW_BYTES = 50
 GRAM_BYTES = 20
@@ -33,6 +35,28 @@ _WHOLE = 0xFFFFFFFF
 RESULT = "kept binary, removed array<struct<start:int,end:int>>"
 
 
+@dataclass
+class Strings:
+    """Distinct strings, each with its anchor and the smallest doc_id that holds it."""
+    texts: pa.LargeBinaryArray
+    anchors: np.ndarray
+    owners: np.ndarray
+
+    def take(self, order: np.ndarray) -> Strings:
+        return Strings(self.texts.take(pa.array(order)), self.anchors[order], self.owners[order])
+
+
+def distinct_strings(texts: pa.LargeBinaryArray, anchors: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, Strings]:
+    """For every text the number of its string, and the strings. Equal texts have equal anchors."""
+    coded = texts.dictionary_encode()
+    number = coded.indices.to_numpy()
+    anchor_of = np.empty(len(coded.dictionary), anchors.dtype)
+    anchor_of[number] = anchors
+    smallest = np.full(len(coded.dictionary), _LAST)
+    np.minimum.at(smallest, number, owners)
+    return number, Strings(coded.dictionary, anchor_of, smallest)
+
+
 class Block:
     """A block's texts end to end, with the runs of windows that share an anchor."""
 
@@ -44,39 +68,35 @@ class Block:
         self.runs = passages.anchored_runs(self.values.astype(np.uint64) + np.uint64(1), self.bounds, window, GRAM_BYTES)
         self.ids = docs["doc_id"].cast(pa.int64()).fill_null(_LAST).to_numpy()
 
-    def strings(self, answers: pa.Table, buckets: int):
-        """The repeated runs, each run's doc_id and string, and the distinct strings in order with their smallest doc_id."""
+    def strings(self, answers: pa.Table, buckets: int) -> tuple[passages.Runs, np.ndarray, np.ndarray, Strings]:
+        """The repeated runs, each run's doc_id and the number of its string, and the distinct strings in order."""
         runs = passages.repeated_runs(self.runs, answers, buckets)
         owners = self.ids[np.searchsorted(self.bounds, runs.first, side="right") - 1]
-        keys = [(anchor, self.data[a:b]) for anchor, a, b in zip(
-            runs.anchor.tolist(), runs.first.tolist(), (runs.last + self.window).tolist())]
-        smallest: dict[tuple[int, bytes], int] = {}
-        for key, owner in zip(keys, owners.tolist()):
-            if owner < smallest.get(key, _LAST + 1):
-                smallest[key] = owner
-        return runs, owners, keys, dict(sorted(smallest.items()))
+        texts = pa.array([self.data[a:b] for a, b in zip(runs.first.tolist(), (runs.last + self.window).tolist())], pa.large_binary())
+        number, distinct = distinct_strings(texts, runs.anchor, owners)
+        order = pa.table({"anchor": distinct.anchors, "text": distinct.texts})
+        order = pc.sort_indices(order, [("anchor", "ascending"), ("text", "ascending")]).to_numpy()
+        return runs, owners, np.argsort(order)[number], distinct.take(order)
 
     def ask(self, answers: pa.Table, block: int, buckets: int) -> pa.Table:
-        *_, smallest = self.strings(answers, buckets)
-        anchors = np.fromiter((anchor for anchor, _ in smallest), np.uint64, len(smallest))
-        cuts = np.searchsorted(passages.buckets_of(anchors, buckets), np.arange(buckets + 1))
+        *_, distinct = self.strings(answers, buckets)
+        cuts = np.searchsorted(passages.buckets_of(distinct.anchors, buckets), np.arange(buckets + 1))
         filled = np.flatnonzero(np.diff(cuts))
-        texts, owners = [text for _, text in smallest], np.fromiter(smallest.values(), "<i8", len(smallest))
+        anchors, owners = distinct.anchors.astype("<u4"), distinct.owners.astype("<i8")
+        texts, bounds = end_to_end(distinct.texts)
+        lengths = np.diff(bounds).astype(np.uint8)
         data = []
-        for b in filled:
-            part = slice(cuts[b], cuts[b + 1])
-            data.append(b"".join([np.array([cuts[b + 1] - cuts[b]], "<u4").tobytes(), anchors[part].astype("<u4").tobytes(),
-                                  owners[part].tobytes(), np.array([len(t) for t in texts[part]], np.uint8).tobytes(), *texts[part]]))
+        for a, b in zip(cuts[filled], cuts[filled + 1]):
+            parts = np.array([b - a], "<u4"), anchors[a:b], owners[a:b], lengths[a:b], texts[bounds[a]:bounds[b]]
+            data.append(b"".join([part.tobytes() for part in parts]))
         return passages.messages(block, 1, filled.tolist(), data)
 
     def removed(self, answers: pa.Table, buckets: int) -> np.ndarray:
         """Which bytes of the block go."""
-        runs, owners, keys, smallest = self.strings(answers, buckets)
+        runs, owners, number, distinct = self.strings(answers, buckets)
         second = answers.filter(pc.equal(answers["step"], 1)).sort_by("bucket")
-        masks = dict(zip(smallest, np.frombuffer(b"".join(second["data"].to_pylist()), "<u4").tolist()))
-        owned = np.fromiter(map(smallest.__getitem__, keys), np.int64, len(keys))
-        mask = np.fromiter(map(masks.__getitem__, keys), np.uint64, len(keys))
-        mask[owners > owned] = _WHOLE
+        mask = np.frombuffer(b"".join(second["data"].to_pylist()), "<u4")[number].astype(np.uint64)
+        mask[owners > distinct.owners[number]] = _WHOLE
         marked = np.zeros(len(self.values), bool)
         for i in range(self.window - GRAM_BYTES + 1):
             hit = (mask >> np.uint64(i) & np.uint64(1)).astype(bool) & (runs.first + i <= runs.last)
@@ -86,43 +106,36 @@ class Block:
 
 def answer_strings(asked: pa.Table, window: int) -> pa.Table:
     """Per asked string 32 bits: its windows that an earlier document holds, or all bits if one holds the whole."""
-    anchors, owners, texts, counts = [], [], [], []
-    for data in asked["data"].to_pylist():
-        n = int.from_bytes(data[:4], "little")
-        counts.append(n)
-        anchors.append(np.frombuffer(data, "<u4", n, 4))
-        owners.append(np.frombuffer(data, "<i8", n, 4 + 4 * n))
-        at = 4 + 13 * n
-        for length in data[4 + 12 * n:at]:
-            texts.append(data[at:at + length])
-            at += length
-    anchors, owners = np.concatenate(anchors), np.concatenate(owners)
-    first: dict[bytes, int] = {}
-    for text, owner in zip(texts, owners.tolist()):
-        if owner < first.get(text, _LAST + 1):
-            first[text] = owner
-    anchor_of = dict(zip(texts, anchors.tolist()))
-    masks: dict[bytes, int] = {}
-    part: list[bytes] = []
-    held = 0
-    for text in sorted(first, key=anchor_of.__getitem__):
-        if held > INDEX_BYTES and anchor_of[text] != anchor_of[part[-1]]:
-            masks.update(window_masks(part, first, window))
-            part, held = [], 0
-        part.append(text)
-        held += len(text)
-    masks.update(window_masks(part, first, window))
-    whole = owners > np.fromiter(map(first.__getitem__, texts), np.int64, len(texts))
-    answers = np.where(whole, _WHOLE, np.fromiter(map(masks.__getitem__, texts), np.int64, len(texts))).astype("<u4")
+    buffers = [data.as_buffer() for data in asked["data"]]
+    counts = [int(np.frombuffer(buffer, "<u4", 1)[0]) for buffer in buffers]
+    messages = list(zip(buffers, counts))
+    anchors = np.concatenate([np.frombuffer(buffer, "<u4", n, 4) for buffer, n in messages])
+    owners = np.concatenate([np.frombuffer(buffer, "<i8", n, 4 + 4 * n) for buffer, n in messages])
+    lengths = np.concatenate([np.frombuffer(buffer, np.uint8, n, 4 + 12 * n) for buffer, n in messages])
+    texts = np.concatenate([np.frombuffer(buffer, np.uint8, offset=4 + 13 * n) for buffer, n in messages])
+    bounds = np.cumsum(np.append(0, lengths), dtype=np.int64)
+    strings = pa.Array.from_buffers(pa.large_binary(), len(lengths), [None, pa.py_buffer(bounds), pa.py_buffer(texts)])
+    number, distinct = distinct_strings(strings, anchors, owners)
+    order = np.argsort(distinct.anchors, kind="stable")
+    ordered = distinct.take(order)
+    # An index holds all strings of its anchors.
+    ends = np.flatnonzero(np.append(ordered.anchors[1:] != ordered.anchors[:-1], True)) + 1
+    held = end_to_end(ordered.texts)[1][ends]
+    masks = np.empty(len(order), np.int64)
+    start = size = 0
+    while start < len(order):
+        last = min(np.searchsorted(held, size + INDEX_BYTES, side="right"), len(ends) - 1)
+        end, size = ends[last], held[last]
+        masks[order[start:end]] = window_masks(ordered.texts[start:end], ordered.owners[start:end], window)
+        start = end
+    answers = np.where(owners > distinct.owners[number], _WHOLE, masks[number]).astype("<u4")
     data = [part.tobytes() for part in np.split(answers, np.cumsum(counts)[:-1])]
     return asked.set_column(asked.column_names.index("data"), "data", pa.array(data, pa.binary()))
 
 
-def window_masks(texts: list[bytes], first: dict[bytes, int], window: int) -> dict[bytes, int]:
-    owners = np.fromiter(map(first.__getitem__, texts), np.int64, len(texts))
+def window_masks(texts: pa.LargeBinaryArray, owners: np.ndarray, window: int) -> np.ndarray:
     found = RunLengthIndex(texts, owners, window).window_owners(texts)
-    earlier = (found < owners[:, None]) @ (1 << np.arange(found.shape[1], dtype=np.int64))
-    return dict(zip(texts, earlier.tolist()))
+    return (found < owners[:, None]) @ (1 << np.arange(found.shape[1], dtype=np.int64))
 
 
 def without_repeats(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
