@@ -224,6 +224,13 @@ def test_contamination_equals_window_search(spark, docs):
     assert contamination.find_items(docs, table.limit(0)).where("size(contamination.items) > 0").count() == 0
 
 
+def test_items_are_found_and_cut_by_one_python_worker_per_task(spark, docs, capsys):
+    items = spark.createDataFrame([(1, "ein zwei drei vier fünf sechs seven eight nine ten eleven")], "item_id long, text string")
+    contamination.remove_items(docs, items).select("text", F.length("text")).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("ArrowEvalPython") == 1 and "Union" not in plan
+
+
 def test_chat_examples_read_back(spark):
     tricky = r"</s>[INST] ok [/INST] \l \\b <|im_end|>" + "\n<|im_start|>user\n"
     rows = [(1, 0, "system", tricky), (1, 1, "user", None), (1, 2, "assistant", tricky), (1, 3, "assistant", ""),

@@ -159,37 +159,48 @@ def _automaton(items: tuple[tuple[int, bytes], ...], window_words: int) -> ItemA
     return ItemAutomaton(items, window_words)
 
 
+def _search(automaton: ItemAutomaton, text: bytes | None, known: dict | None) -> tuple[int, list[tuple[int, int]], set[int]]:
+    """A text's number of words, its hit word ranges and the items behind them, with those ``known`` from other parts."""
+    words = normalised_words(text)
+    spans, hits = automaton.find(words)
+    if known:
+        spans = merged(spans + [(s["start"], s["end"]) for s in known["spans"]])
+        hits |= set(known["items"])
+    return len(words), spans, hits
+
+
 def _find(items: tuple[tuple[int, bytes], ...], window_words: int, text: Column, earlier: Column) -> Column:
     @F.arrow_udf(FOUND_DDL)
     def find(texts: pa.Array, before: pa.Array) -> pa.Array:
         automaton = _automaton(items, window_words)
         rows = []
         for value, known in zip(texts, before):
-            words = normalised_words(value.as_py())
-            spans, hits = automaton.find(words)
-            if known := known.as_py():
-                spans = merged(spans + [(s["start"], s["end"]) for s in known["spans"]])
-                hits |= set(known["items"])
-            rows.append({"n_words": len(words), "spans": [{"start": a, "end": b} for a, b in spans], "items": sorted(hits)})
+            n_words, spans, hits = _search(automaton, value.as_py(), known.as_py())
+            rows.append({"n_words": n_words, "spans": [{"start": a, "end": b} for a, b in spans], "items": sorted(hits)})
         return pa.array(rows, FOUND)
 
     return find(text.cast("binary"), earlier)
 
 
-def find_items(docs: DataFrame, items: DataFrame, window_words: int = WINDOW_WORDS, name: str = "contamination") -> DataFrame:
-    """Add or replace column ``name``: the number of words, the hit word ranges and the items behind them."""
+def _up_to_last_part(docs: DataFrame, items: DataFrame, window_words: int, name: str) -> tuple[DataFrame, tuple[tuple[int, bytes], ...]]:
+    """The documents with what all parts of the items but the last have found, in column ``name``, and the last part."""
     sized = items.select("item_id", F.coalesce("text", F.lit("")).cast("binary").alias("text")).where("item_id is not null")
     total = sized.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = total // PART_BYTES + 1
     found = docs.withColumn(name, F.lit(None).cast(FOUND_DDL))
     for part in range(parts):
         rows = sized.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()
-        if part:
-            checkpoint_root(docs.sparkSession)
-            found = found.checkpoint()
         known = tuple(sorted((r.item_id, bytes(r.text)) for r in rows))
-        found = found.withColumn(name, _find(known, window_words, F.col("text"), F.col(name)))
-    return found
+        if part < parts - 1:
+            checkpoint_root(docs.sparkSession)
+            found = found.withColumn(name, _find(known, window_words, F.col("text"), F.col(name))).checkpoint()
+    return found, known
+
+
+def find_items(docs: DataFrame, items: DataFrame, window_words: int = WINDOW_WORDS, name: str = "contamination") -> DataFrame:
+    """Add or replace column ``name``: the number of words, the hit word ranges and the items behind them."""
+    found, last = _up_to_last_part(docs, items, window_words, name)
+    return found.withColumn(name, _find(last, window_words, F.col("text"), F.col(name)))
 
 
 _WORD = re.compile(rb"[^ ]+")
@@ -208,18 +219,25 @@ def cut_words(text: bytes, spans: list[tuple[int, int]]) -> bytes:
 def remove_items(docs: DataFrame, items: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """The documents with every hit range cut from ``text``; all other columns stay, whatever their names.
 
-    Texts without a hit, null ones among them, stay as they are.
+    Texts without a hit, null ones among them, stay as they are. The last search also cuts, so that
+    each document goes to Python once and a task keeps a single Python worker.
     """
-    @F.arrow_udf("string")
-    def cut(texts: pa.Array, found: pa.Array) -> pa.Array:
-        return pa.array((cut_words(t.as_py().encode(), [(s["start"], s["end"]) for s in f.as_py()]).decode()
-                         for t, f in zip(texts, found)), pa.string())
-
     name = free_name(docs, "contamination")
-    found = find_items(docs, items, window_words, name)
-    spans = F.col(f"{name}.spans")
-    clean = found.where(F.size(spans) == 0).select(*docs.columns)
-    return clean.unionByName(found.where(F.size(spans) > 0).withColumn("text", cut("text", spans)).select(*docs.columns))
+    found, last = _up_to_last_part(docs, items, window_words, name)
+
+    @F.arrow_udf("binary")
+    def cut(texts: pa.Array, before: pa.Array) -> pa.Array:
+        """The texts with a hit, without it; null for all others."""
+        automaton = _automaton(last, window_words)
+        rows = []
+        for value, known in zip(texts, before):
+            text = value.as_py()
+            _, spans, _ = _search(automaton, text, known.as_py())
+            rows.append(cut_words(text, spans) if spans else None)
+        return pa.array(rows, pa.binary())
+
+    clean = cut(F.col("text").cast("binary"), F.col(name)).cast("string")
+    return found.withColumn("text", F.coalesce(clean, "text")).select(*docs.columns)
 
 
 def document_contamination(spark: SparkSession, base_path: str) -> DataFrame:
